@@ -1,0 +1,42 @@
+"""Joining rows to per-key statistics when one key may hold a large share of rows.
+
+A plain shuffle join sends every row of a key to one task. Here a key whose row
+count passes ``rows_per_task`` is split into ceil(count / rows_per_task) salts:
+its rows are spread over the salts by a hash of their content and its statistics
+row is repeated once per salt. The list of split keys is broadcast; it has at
+most total_rows / rows_per_task entries, which bounds its size.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_ROWS_PER_TASK = 1_000_000
+
+
+def join_key_stats(
+    rows: DataFrame,
+    stats: DataFrame,
+    key: str,
+    count_col: str,
+    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+) -> DataFrame:
+    """Inner equi-join of ``rows`` with ``stats`` (one row per ``key``), salting hot keys."""
+    hot = stats.where(F.col(count_col) > rows_per_task).select(
+        key, F.ceil(F.col(count_col) / F.lit(rows_per_task)).cast("int").alias("_salts")
+    )
+    salted_rows = (
+        rows.join(F.broadcast(hot), key, "left")
+        .withColumn(
+            "_salt",
+            F.coalesce(F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.col("_salts")), F.lit(0)).cast("int"),
+        )
+        .drop("_salts")
+    )
+    salted_stats = (
+        stats.join(F.broadcast(hot), key, "left")
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)))
+        .drop("_salts")
+    )
+    return salted_rows.join(salted_stats, [key, "_salt"], "inner").drop("_salt")
