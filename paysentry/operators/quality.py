@@ -306,6 +306,6 @@ SELECT * FROM (
            CASE WHEN merchant_category IS NULL OR merchant_category = '' THEN 'missing_category' END,
            CASE WHEN amount_eur <= 0 OR amount_eur > 100000 THEN 'invalid_amount' END,
            CASE WHEN transaction_hour < 0 OR transaction_hour > 23 THEN 'invalid_hour' END
-         ], x -> x IS NOT NULL) AS reasons
+         ], lambda x: x IS NOT NULL) AS reasons
   FROM payments) q
 WHERE len(reasons) > 0"""
