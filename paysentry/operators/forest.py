@@ -92,26 +92,34 @@ class Forest:
         return cls(feature, threshold, leaf_path, int(sample_size), tuple(feature_order), depth, dict(meta or {}))
 
     def path_lengths(self, x: np.ndarray) -> np.ndarray:
-        """Mean path length per row of x [n, features]; NaN where any input is missing."""
+        """Mean path length per row of x [n, features]; NaN where any input is missing.
+
+        All rows advance through all trees one level per step, on flat
+        trees-major index arrays, so each step is a handful of vector gathers.
+        """
         n = x.shape[0]
         out = np.full(n, np.nan)
         ok = ~np.isnan(x).any(axis=1)
-        xs = x[ok]
-        if xs.shape[0] == 0 or self.n_trees == 0:
+        if not ok.any() or self.n_trees == 0:
             return out
-        m = xs.shape[0]
-        trees = np.arange(self.n_trees)[None, :]
-        rows = np.arange(m)[:, None]
-        idx = np.ones((m, self.n_trees), dtype=np.int64)
+        xs = np.ascontiguousarray(x[ok].T)  # [features, m]
+        m = xs.shape[1]
+        slots = self.feature.shape[1]
+        feature = self.feature.astype(np.int32).ravel()
+        threshold = self.threshold.ravel()
+        values = xs.ravel()
+        base = (np.arange(self.n_trees, dtype=np.int64) * slots)[:, None]
+        col = np.arange(m, dtype=np.int64)[None, :]
+        idx = np.ones((self.n_trees, m), dtype=np.int64)
         for _ in range(self.max_depth + 1):
-            f = self.feature[trees, idx]
+            pos = base + idx
+            f = feature[pos]
             internal = f >= 0
             if not internal.any():
                 break
-            xv = xs[rows, np.where(internal, f, 0)]
-            right = xv > self.threshold[trees, idx]
-            idx = np.where(internal, 2 * idx + right, idx)
-        out[ok] = self.leaf_path[trees, idx].mean(axis=1)
+            xv = values[np.maximum(f, 0) * m + col]
+            idx = np.where(internal, 2 * idx + (xv > threshold[pos]), idx)
+        out[ok] = self.leaf_path.ravel()[base + idx].mean(axis=0)
         return out
 
     def scores(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -12,11 +12,27 @@ from paysentry.operators.forest import Forest, isolation_score_column
 from paysentry.schema import SCORED_COLUMNS
 
 
+def spread_for_scoring(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when a batch input has fewer partitions than cores.
+
+    Scoring costs far more per row than reading, so a table stored as a few large
+    files would otherwise be scored by a few tasks. Inputs that already have
+    enough partitions (any large table) are left as they are.
+    """
+    if df.isStreaming:
+        return df
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism)
+
+
 def with_isolation_scores(df: DataFrame, forest: Forest, prefix: str = "") -> DataFrame:
     """Append mean_path_length and isolation_score (NULL when a model input is NULL)."""
     s = isolation_score_column(df.sparkSession, forest)
     return (
-        df.withColumn("_iso", s)
+        spread_for_scoring(df)
+        .withColumn("_iso", s)
         .withColumns(
             {
                 f"{prefix}mean_path_length": F.col("_iso.mean_path_length"),
