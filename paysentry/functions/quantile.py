@@ -18,7 +18,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Largest input for which one exact ``percentile`` aggregate is used.
@@ -117,3 +117,39 @@ def approx_quantile(df: DataFrame, column: str, q: float, rank_error: float = 0.
         .first()
     )
     return row["n"], row["e"]
+
+
+def grouped_exact_quantile(df: DataFrame, group: str, column: str, q: float, scale: int = 100) -> DataFrame:
+    """Exact interpolated q-quantile of ``column`` per ``group``, for values held to 1/``scale``.
+
+    Values are counted per (group, value) with map-side combine, so the shuffle
+    carries distinct values only; a running count per group, ordered by value,
+    locates the two order statistics around q (n - 1). No task buffers a whole
+    group in memory: the window sort spills. Returns (group, n, quantile).
+    """
+    units = F.round(F.col(column) * scale).cast("long")
+    counts = (
+        df.where(F.col(column).isNotNull())
+        .groupBy(group, units.alias("_u"))
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+    w = Window.partitionBy(group).orderBy("_u")
+    ranked = counts.withColumns(
+        {
+            "_hi": F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+            "_n": F.sum("_c").over(Window.partitionBy(group)),
+        }
+    ).withColumn("_lo", F.col("_hi") - F.col("_c"))
+    pos = F.lit(q) * (F.col("_n") - 1)
+    k0 = F.floor(pos)
+    k1 = F.least(k0 + 1, F.col("_n") - 1)
+    # Value at rank k sits in the bucket whose cumulative range [_lo, _hi) holds k.
+    picked = ranked.groupBy(group).agg(
+        F.first("_n").alias("n"),
+        F.min(F.when((F.col("_lo") <= k0) & (k0 < F.col("_hi")), F.col("_u"))).alias("_v0"),
+        F.min(F.when((F.col("_lo") <= k1) & (k1 < F.col("_hi")), F.col("_u"))).alias("_v1"),
+        F.first(pos).alias("_pos"),
+    )
+    v0, v1 = F.col("_v0") / F.lit(float(scale)), F.col("_v1") / F.lit(float(scale))
+    frac = F.col("_pos") - F.floor(F.col("_pos"))
+    return picked.select(group, "n", (v0 + frac * (v1 - v0)).alias("quantile"))

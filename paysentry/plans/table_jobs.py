@@ -17,6 +17,7 @@ from paysentry import config
 from paysentry.operators import analysis, quality, reports
 from paysentry.operators.dedup import current_payments
 from paysentry.functions.explain import explanation
+from paysentry.functions.quantile import grouped_exact_quantile
 from paysentry.operators.scoring import featured, with_isolation_scores, with_labels
 from paysentry.plans.model_jobs import checkpointed, model, score_current
 from paysentry.schema import SCORED, SCORED_COLUMNS
@@ -172,9 +173,9 @@ def daily_partitioned_scoring(
         "booking_date", F.to_date("booked_at")
     )
     scored = checkpointed(with_labels(with_isolation_scores(rows, forest), meta["score_offset"]))
-    thresholds = scored.groupBy("booking_date").agg(
-        F.percentile("amount_eur", config.HIGH_AMOUNT_QUANTILE).alias("_t")
-    )
+    thresholds = grouped_exact_quantile(
+        scored, "booking_date", "amount_eur", config.HIGH_AMOUNT_QUANTILE
+    ).select("booking_date", F.col("quantile").alias("_t"))
     days = [r["booking_date"] for r in scored.select("booking_date").distinct().orderBy(F.col("booking_date").asc_nulls_first()).collect()]
     finished = _finished_days(spark, out)
     todo = [d for d in days if _day_key(d) not in finished]

@@ -37,3 +37,17 @@ def test_exact_quantiles_match_numpy(spark, single_pass_limit):
 def test_exact_quantiles_empty(spark):
     df = spark.createDataFrame([(None,)], "x double")
     assert exact_quantiles(df, "x", [0.5]) == (0, [None])
+
+
+def test_grouped_exact_quantile_matches_numpy(spark):
+    from paysentry.functions.quantile import grouped_exact_quantile
+
+    rng = np.random.default_rng(3)
+    rows = [(g, float(round(v, 2))) for g in range(4) for v in rng.lognormal(3, 1, 50 + 37 * g)]
+    rows += [(9, 7.5), (9, None)]
+    df = spark.createDataFrame(rows, "g int, x double")
+    got = {r.g: (r.n, r.quantile) for r in grouped_exact_quantile(df, "g", "x", 0.97).collect()}
+    for g in range(4):
+        vals = [v for k, v in rows if k == g]
+        assert got[g] == (len(vals), pytest.approx(float(np.quantile(vals, 0.97)), rel=1e-12))
+    assert got[9] == (1, 7.5)
