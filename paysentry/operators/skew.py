@@ -3,14 +3,21 @@
 A plain shuffle join sends every row of a key to one task. Here a key whose row
 count passes ``rows_per_task`` is split into ceil(count / rows_per_task) salts:
 its rows are spread over the salts by a hash of their content and its statistics
-row is repeated once per salt. The list of split keys is broadcast; it has at
-most total_rows / rows_per_task entries, which bounds its size.
+row is repeated once per salt.
+
+The statistics are materialised once (reliable checkpoint in the shared folder),
+so the aggregate that produces them runs once. The hot keys are read from them;
+there are at most total_rows / rows_per_task of them, which bounds the list that
+is collected and broadcast. With no hot key the join is a plain equi-join.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+from paysentry.session import shared_dir
 
 DEFAULT_ROWS_PER_TASK = 1_000_000
 
@@ -23,8 +30,20 @@ def join_key_stats(
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
 ) -> DataFrame:
     """Inner equi-join of ``rows`` with ``stats`` (one row per ``key``), salting hot keys."""
-    hot = stats.where(F.col(count_col) > rows_per_task).select(
-        key, F.ceil(F.col(count_col) / F.lit(rows_per_task)).cast("int").alias("_salts")
+    spark = rows.sparkSession
+    shared_dir(spark)
+    stats = stats.checkpoint(eager=True)
+    hot_rows = (
+        stats.where(F.col(count_col) > rows_per_task)
+        .select(key, F.ceil(F.col(count_col) / F.lit(rows_per_task)).cast("int").alias("_salts"))
+        .collect()
+    )
+    if not hot_rows:
+        return rows.join(stats, key, "inner")
+    key_type = stats.schema[key].dataType
+    hot = spark.createDataFrame(
+        [tuple(r) for r in hot_rows],
+        StructType([StructField(key, key_type), StructField("_salts", IntegerType())]),
     )
     salted_rows = (
         rows.join(F.broadcast(hot), key, "left")

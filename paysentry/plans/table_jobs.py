@@ -80,11 +80,18 @@ def export_top_anomalies(spark: SparkSession, data_dir: str, out_dir: str | None
 _SUITE_SCHEMA = StructType([StructField("name", StringType()), StructField("result_rows", LongType())])
 
 
+# Results whose row order is part of the result; they are written as one ordered file.
+ORDERED_RESULTS = frozenset(
+    {"dq_invalid_amounts", "dq_category_rate", "dq_country_rate"} | set(reports.REPORTS)
+)
+
+
 def run_suite(scored: DataFrame, suite: dict, out_dir: str, name_column: str) -> DataFrame:
     """Run every job of ``suite`` over one persisted input; write each result as its own CSV dataset.
 
-    Each result keeps its column order and row order (one ordered file per
-    result); empty results are written too. Returns (name, result_rows).
+    Each result keeps its column order; ordered results are written as one file
+    in their row order, the others in parallel as part files. Empty results are
+    written too. Returns (name, result_rows).
     """
     spark = scored.sparkSession
     shared = scored.persist(StorageLevel.MEMORY_AND_DISK)
@@ -93,7 +100,7 @@ def run_suite(scored: DataFrame, suite: dict, out_dir: str, name_column: str) ->
         for name, job in suite.items():
             result = job(shared)
             path = f"{out_dir}/{name}"
-            csv_io.write_csv(result, path)
+            csv_io.write_csv(result, path, single_file=name in ORDERED_RESULTS)
             counts.append((name, spark.read.option("header", True).csv(path).count()))
     finally:
         shared.unpersist()
