@@ -16,7 +16,7 @@ from paysentry import config
 from paysentry.functions import features as fx
 from paysentry.functions.explain import explanation
 from paysentry.functions.quantile import approx_quantile, exact_quantiles
-from paysentry.operators import evaluation, quality
+from paysentry.operators import evaluation, feed, quality
 from paysentry.operators.dedup import current_payments as _current
 from paysentry.operators.forest import Forest, load_forest
 from paysentry.operators.scoring import featured, scored_table, with_isolation_scores, with_labels
@@ -247,3 +247,16 @@ def classification_metrics_given_model(spark: SparkSession, data_dir: str, model
     forest, meta = model(spark, data_dir, model_id)
     rows = with_labels(_current_scored(spark, data_dir, forest), meta["score_offset"])
     return evaluation.classification_metrics(rows)
+
+
+# --- Feed views by booking day ---------------------------------------------------
+
+
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.late_arrival_profile(tables.payments(spark, data_dir))
+
+
+def daily_anomaly_rate(spark: SparkSession, data_dir: str, model_id: int = 1) -> DataFrame:
+    """Flagged share per booking day of the current payments under a stored model."""
+    forest, meta = model(spark, data_dir, model_id)
+    return feed.daily_anomaly_rate(with_labels(_current_scored(spark, data_dir, forest), meta["score_offset"]))
