@@ -91,35 +91,47 @@ class Forest:
         leaf_path[rows, ids] = np.where(is_leaf, lp, 0.0)
         return cls(feature, threshold, leaf_path, int(sample_size), tuple(feature_order), depth, dict(meta or {}))
 
-    def path_lengths(self, x: np.ndarray) -> np.ndarray:
+    def _walk_arrays(self):
+        """Branch-free step arrays: a leaf keeps its index (multiplier 1, threshold +inf)."""
+        if "_walk" not in self.meta:
+            leaf = self.feature < 0
+            self.meta["_walk"] = (
+                np.where(leaf, 0, self.feature).astype(np.int32).ravel(),
+                np.where(leaf, np.inf, self.threshold).ravel(),
+                np.where(leaf, 1, 2).astype(np.int32).ravel(),
+                self.leaf_path.ravel(),
+            )
+        return self.meta["_walk"]
+
+    def path_lengths(self, x: np.ndarray, chunk: int = 4096) -> np.ndarray:
         """Mean path length per row of x [n, features]; NaN where any input is missing.
 
-        All rows advance through all trees one level per step, on flat
-        trees-major index arrays, so each step is a handful of vector gathers.
+        Rows advance through all trees one level per step on flat trees-major
+        index arrays: next = index * multiplier + (value > threshold), where a
+        leaf has multiplier 1 and threshold +inf, so a step is three gathers and
+        no branch. Rows go in chunks that keep the index arrays cache-sized.
         """
         n = x.shape[0]
         out = np.full(n, np.nan)
         ok = ~np.isnan(x).any(axis=1)
         if not ok.any() or self.n_trees == 0:
             return out
-        xs = np.ascontiguousarray(x[ok].T)  # [features, m]
-        m = xs.shape[1]
+        feature, threshold, multiplier, leaf_path = self._walk_arrays()
         slots = self.feature.shape[1]
-        feature = self.feature.astype(np.int32).ravel()
-        threshold = self.threshold.ravel()
-        values = xs.ravel()
         base = (np.arange(self.n_trees, dtype=np.int64) * slots)[:, None]
-        col = np.arange(m, dtype=np.int64)[None, :]
-        idx = np.ones((self.n_trees, m), dtype=np.int64)
-        for _ in range(self.max_depth + 1):
-            pos = base + idx
-            f = feature[pos]
-            internal = f >= 0
-            if not internal.any():
-                break
-            xv = values[np.maximum(f, 0) * m + col]
-            idx = np.where(internal, 2 * idx + (xv > threshold[pos]), idx)
-        out[ok] = self.leaf_path.ravel()[base + idx].mean(axis=0)
+        good = x[ok]
+        result = np.empty(good.shape[0])
+        for start in range(0, good.shape[0], chunk):
+            xs = np.ascontiguousarray(good[start : start + chunk].T)  # [features, m]
+            m = xs.shape[1]
+            values = xs.ravel()
+            col = np.arange(m, dtype=np.int64)[None, :]
+            idx = np.ones((self.n_trees, m), dtype=np.int64)
+            for _ in range(self.max_depth):
+                pos = base + idx
+                idx = idx * multiplier[pos] + (values[feature[pos] * m + col] > threshold[pos])
+            result[start : start + m] = leaf_path[base + idx].mean(axis=0)
+        out[ok] = result
         return out
 
     def scores(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
