@@ -54,6 +54,11 @@ def load_scored(export: DataFrame, table_path: str, strict: bool = False) -> tup
     return stored, quality.constraint_violations(stored)
 
 
+def load_scored_csv(spark: SparkSession, csv_path: str, table_path: str, strict: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Load a delimited scored export (header line skipped, columns bound by position) into a table."""
+    return load_scored(csv_io.read_csv(spark, csv_path), table_path, strict)
+
+
 def load_scored_table(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
     out = out_dir or run_dir(spark, "scored_table")
     stored, violations = load_scored(tables.scored_payments(spark, data_dir), f"{out}/scored_payments", strict)

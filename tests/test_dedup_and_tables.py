@@ -95,3 +95,12 @@ def test_daily_scoring_resumes_to_the_same_table(spark, data_root, scratch):
     resumed = table_jobs.daily_partitioned_scoring(spark, d, out_dir=f"{scratch}/resumed", days_per_job=30)
     assert sorted(map(tuple, resumed.collect()), key=str) == sorted(map(tuple, full.collect()), key=str)
     assert full.count() == full.select("transaction_id").distinct().count()
+
+
+def test_csv_export_loads_back_by_position(spark, data_root, scratch):
+    scored = tables.scored_payments(spark, f"{data_root}/odd")
+    csv_io.export_scored_csv(scored, f"{scratch}/csv")
+    stored, violations = table_jobs.load_scored_csv(spark, f"{scratch}/csv", f"{scratch}/table")
+    assert sorted(map(tuple, stored.collect()), key=str) == sorted(map(tuple, scored.collect()), key=str)
+    expected = dict(table_jobs.quality.constraint_violations(scored).collect())
+    assert dict(violations.collect()) == expected
