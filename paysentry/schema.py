@@ -1,6 +1,6 @@
 """Explicit schemas and column orders of every table the jobs read or write.
 
-Column order is part of the contract of the scored table: text exports are bound
+Column order is part of the scored table's format: text exports are bound
 by position when they are loaded back.
 """
 
