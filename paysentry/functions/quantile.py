@@ -32,10 +32,15 @@ def exact_quantiles(
     max_rows_single_pass: int = EXACT_PERCENTILE_MAX_ROWS,
     bins: int = 4096,
     finish_rows: int = 50_000,
+    known_count: int | None = None,
 ) -> tuple[int, list[float | None]]:
-    """Return (n, [quantile for q in qs]) over the non-null values of ``column``."""
+    """Return (n, [quantile for q in qs]) over the non-null values of ``column``.
+
+    ``known_count`` is the number of non-null values when the caller already
+    knows it; it saves one pass.
+    """
     values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
-    n = values.count()
+    n = values.count() if known_count is None else known_count
     if n == 0:
         return 0, [None for _ in qs]
     if n <= max_rows_single_pass:

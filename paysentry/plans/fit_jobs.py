@@ -41,7 +41,8 @@ def fit_model(
     n_train = rows.where(model_inputs_present()).count()
     model = estimator.fit(rows, training_count=n_train)
     scored = checkpointed(with_isolation_scores(rows, model.forest))
-    _, (cut,) = exact_quantiles(scored, "isolation_score", [1.0 - contamination])
+    # Rows with a score are exactly the training rows, so their count is known.
+    _, (cut,) = exact_quantiles(scored, "isolation_score", [1.0 - contamination], known_count=n_train)
     model.score_offset = cut
     return model, scored
 

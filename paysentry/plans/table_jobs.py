@@ -7,6 +7,8 @@ job's own dataset.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -91,7 +93,7 @@ ORDERED_RESULTS = frozenset(
 )
 
 
-def run_suite(scored: DataFrame, suite: dict, out_dir: str, name_column: str) -> DataFrame:
+def run_suite(scored: DataFrame, suite: dict, out_dir: str, name_column: str, parallel_jobs: int = 4) -> DataFrame:
     """Run every job of ``suite`` over one persisted input; write each result as its own CSV dataset.
 
     Each result keeps its column order; ordered results are written as one file
@@ -100,13 +102,16 @@ def run_suite(scored: DataFrame, suite: dict, out_dir: str, name_column: str) ->
     """
     spark = scored.sparkSession
     shared = scored.persist(StorageLevel.MEMORY_AND_DISK)
-    counts = []
+
+    def run(name: str) -> tuple[str, int]:
+        path = f"{out_dir}/{name}"
+        csv_io.write_csv(suite[name](shared), path, single_file=name in ORDERED_RESULTS)
+        return name, spark.read.option("header", True).csv(path).count()
+
     try:
-        for name, job in suite.items():
-            result = job(shared)
-            path = f"{out_dir}/{name}"
-            csv_io.write_csv(result, path, single_file=name in ORDERED_RESULTS)
-            counts.append((name, spark.read.option("header", True).csv(path).count()))
+        # Independent results run as concurrent Spark jobs; each is already parallel.
+        with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+            counts = list(pool.map(run, list(suite)))
     finally:
         shared.unpersist()
     return spark.createDataFrame(counts, _SUITE_SCHEMA).withColumnRenamed("name", name_column)
