@@ -84,9 +84,14 @@ class Forest:
         is_leaf = nodes["is_leaf"].astype(bool).to_numpy()
         fidx = {name: i for i, name in enumerate(feature_order)}
         f = nodes["feature"].map(lambda x: fidx.get(x, -1) if isinstance(x, str) else -1).to_numpy()
-        f = np.where(is_leaf, -1, f)
+        thr = nodes["threshold"].to_numpy(dtype=np.float64, na_value=np.nan)
+        # An internal node whose split feature or threshold is missing or unknown
+        # never sends a row left (the comparison is not true): feature 0, threshold -inf.
+        broken = ~is_leaf & ((f < 0) | np.isnan(thr))
+        f = np.where(is_leaf, -1, np.where(broken, 0, f))
+        thr = np.where(broken, -np.inf, np.nan_to_num(thr))
         feature[rows, ids] = f
-        threshold[rows, ids] = np.nan_to_num(nodes["threshold"].to_numpy(dtype=np.float64, na_value=0.0))
+        threshold[rows, ids] = thr
         lp = nodes["depth"].to_numpy(dtype=np.float64) + average_path_length(nodes["node_size"].to_numpy())
         leaf_path[rows, ids] = np.where(is_leaf, lp, 0.0)
         return cls(feature, threshold, leaf_path, int(sample_size), tuple(feature_order), depth, dict(meta or {}))

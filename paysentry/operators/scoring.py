@@ -89,6 +89,7 @@ def model_inputs_present(cols=config.FEATURE_ORDER) -> Column:
 # --- Reference SQL (DuckDB) -------------------------------------------------------
 # Walks every payments row through every tree of stored model 1 with a recursive
 # query: the slow, obviously-correct statement of what the vectorised scorer does.
+# A split with a missing feature or threshold is not true, so the row goes right.
 
 ISOLATION_SCORES_SQL = """
 WITH RECURSIVE
@@ -119,7 +120,7 @@ walk(rid, tree_id, node_id) AS (
                                    WHEN 'transaction_hour' THEN f.transaction_hour
                                    WHEN 'is_night_transaction' THEN f.is_night_transaction
                                    WHEN 'is_foreign_country' THEN f.is_foreign_country
-                                   ELSE f.is_unusual_category END) <= n.threshold
+                                   WHEN 'is_unusual_category' THEN f.is_unusual_category END) <= n.threshold
               THEN 2 * w.node_id ELSE 2 * w.node_id + 1 END
   FROM walk w
   JOIN n ON n.tree_id = w.tree_id AND n.node_id = w.node_id AND NOT n.is_leaf

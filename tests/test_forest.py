@@ -104,3 +104,21 @@ def test_scorer_matches_naive_walk(spark, data_root):
             hs.append(forest.leaf_path[t, k])
         naive.append(np.mean(hs))
     assert fast == pytest.approx(naive)
+
+
+def test_split_with_missing_threshold_sends_rows_right(spark):
+    nodes = pd.DataFrame(
+        {
+            "tree_id": [0, 0, 0],
+            "node_id": [1, 2, 3],
+            "depth": [0, 1, 1],
+            "feature": ["amount_log", None, None],
+            "threshold": [None, None, None],
+            "node_size": [4, 3, 1],
+            "is_leaf": [False, True, True],
+        }
+    )
+    order = ("amount_log", "transaction_hour", "is_night_transaction", "is_foreign_country", "is_unusual_category")
+    forest = Forest.from_nodes(nodes, 4, order)
+    h = forest.path_lengths(np.array([[-5.0, 1, 0, 0, 0], [50.0, 1, 0, 0, 0]]))
+    assert list(h) == [1.0, 1.0]
