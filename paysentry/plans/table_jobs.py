@@ -21,7 +21,7 @@ from paysentry.operators.dedup import current_payments
 from paysentry.functions.explain import explanation
 from paysentry.functions.quantile import grouped_exact_quantile
 from paysentry.operators.scoring import featured, with_isolation_scores, with_labels
-from paysentry.plans.model_jobs import checkpointed, model, score_current
+from paysentry.plans.model_jobs import model, score_current
 from paysentry.schema import SCORED, SCORED_COLUMNS
 from paysentry.session import run_dir
 from paysentry.sources import csv_io, tables
@@ -163,7 +163,9 @@ def quarantine_invalid_payments(spark: SparkSession, data_dir: str, out_dir: str
 
 # --- Scoring one booking day at a time --------------------------------------------
 
-DAY_MARKERS = "_finished_days"
+STAGING = "_staged_scores"
+STAGING_DONE = "_staged_scores_done"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def daily_partitioned_scoring(
@@ -171,52 +173,50 @@ def daily_partitioned_scoring(
     data_dir: str,
     model_id: int = 1,
     out_dir: str | None = None,
-    days_per_job: int = 1,
     stop_after_days: int | None = None,
 ) -> DataFrame:
     """Score the current payments into a table partitioned by booking date, resumably.
 
-    Scores are computed once for all current rows and checkpointed; each day's
-    explanation uses the 0.97 amount quantile of that day's rows (computed for
-    all days in one grouped aggregate). Days are then written one job at a time
-    with dynamic partition overwrite, and each finished day is recorded in a
-    marker table. A restarted run reads the markers and writes only the days
-    still missing; re-running a day replaces its partition. ``stop_after_days``
-    ends the run early, as an interrupted run would.
+    1. Current rows are scored once and staged, partitioned by booking date; a
+       marker records that the staging is complete, so a restart reuses it.
+    2. Each day's amount threshold (0.97 quantile of that day's rows) comes from
+       one grouped aggregate over the staged amounts.
+    3. Days are written one job at a time: a job reads only its day's staged
+       partition, adds the explanation and replaces that day's partition. The
+       output committer moves a day's files into place only when its job
+       commits, so the committed partitions are the record of finished days. A
+       restarted run writes only the days still missing. ``stop_after_days``
+       ends the run early, as an interrupted run would.
     """
     out = out_dir or run_dir(spark, "daily_scoring")
-    forest, meta = model(spark, data_dir, model_id)
-    rows = featured(current_payments(tables.payments(spark, data_dir))).withColumn(
-        "booking_date", F.to_date("booked_at")
-    )
-    scored = checkpointed(with_labels(with_isolation_scores(rows, forest), meta["score_offset"]))
-    thresholds = grouped_exact_quantile(
-        scored, "booking_date", "amount_eur", config.HIGH_AMOUNT_QUANTILE
-    ).select("booking_date", F.col("quantile").alias("_t"))
-    days = [r["booking_date"] for r in scored.select("booking_date").distinct().orderBy(F.col("booking_date").asc_nulls_first()).collect()]
+    staging = f"{out}/{STAGING}"
+    if not _exists(spark, f"{out}/{STAGING_DONE}"):
+        forest, meta = model(spark, data_dir, model_id)
+        rows = featured(current_payments(tables.payments(spark, data_dir))).withColumn(
+            "booking_date", F.to_date("booked_at")
+        )
+        scored = with_labels(with_isolation_scores(rows, forest), meta["score_offset"])
+        scored.select(*[c for c in SCORED_COLUMNS if c != "explanation"], "booking_date").write.mode(
+            "overwrite"
+        ).partitionBy("booking_date").parquet(staging)
+        spark.createDataFrame([(staging,)], "path STRING").write.mode("overwrite").parquet(f"{out}/{STAGING_DONE}")
+    staged = spark.read.parquet(staging)
+    thresholds = {
+        _day_key(r["booking_date"]): r["quantile"]
+        for r in grouped_exact_quantile(staged, "booking_date", "amount_eur", config.HIGH_AMOUNT_QUANTILE).collect()
+    }
+    days = [r["booking_date"] for r in staged.select("booking_date").distinct().collect()]
+    days.sort(key=lambda d: (d is not None, d))
     finished = _finished_days(spark, out)
     todo = [d for d in days if _day_key(d) not in finished]
     if stop_after_days is not None:
         todo = todo[:stop_after_days]
-    explained = scored.join(F.broadcast(thresholds), scored["booking_date"].eqNullSafe(thresholds["booking_date"]), "left").drop(
-        thresholds["booking_date"]
-    )
-    explained = explained.withColumn("explanation", explanation(F.col("_t"))).select(*SCORED_COLUMNS, "booking_date")
-    for i in range(0, len(todo), days_per_job):
-        chunk = todo[i : i + days_per_job]
-        cond = F.lit(False)
-        for d in chunk:
-            cond = cond | F.col("booking_date").eqNullSafe(F.lit(d))
-        (
-            explained.where(cond)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("booking_date")
-            .parquet(f"{out}/scored")
-        )
-        spark.createDataFrame([(_day_key(d),) for d in chunk], "day STRING").write.mode("append").parquet(
-            f"{out}/{DAY_MARKERS}"
-        )
+    for day in todo:
+        key = _day_key(day)
+        part = staged.where(F.col("booking_date").isNull() if day is None else F.col("booking_date") == F.lit(day))
+        part = part.withColumn("explanation", explanation(thresholds.get(key))).select(*SCORED_COLUMNS)
+        folder = NULL_PARTITION if day is None else day.isoformat()
+        part.write.mode("overwrite").parquet(f"{out}/scored/booking_date={folder}")
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCORED.fields) + ", booking_date DATE"
     return spark.read.schema(schema).parquet(f"{out}/scored")
 
@@ -225,11 +225,24 @@ def _day_key(d) -> str:
     return "null" if d is None else d.isoformat()
 
 
-def _finished_days(spark: SparkSession, out: str) -> set[str]:
+def _exists(spark: SparkSession, path: str) -> bool:
     try:
-        return {r["day"] for r in spark.read.parquet(f"{out}/{DAY_MARKERS}").collect()}
+        spark.read.parquet(path).limit(1).collect()
+        return True
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err):
-            return set()
+            return False
         raise
 
+
+def _finished_days(spark: SparkSession, out: str) -> set[str]:
+    """Days whose partition has been committed, read from the table's file listing."""
+    if not _exists(spark, f"{out}/scored"):
+        return set()
+    days = set()
+    for path in spark.read.parquet(f"{out}/scored").inputFiles():
+        for part in path.split("/"):
+            if part.startswith("booking_date="):
+                value = part.split("=", 1)[1]
+                days.add("null" if value == NULL_PARTITION else value)
+    return days

@@ -90,9 +90,9 @@ def test_suites_write_every_dataset(spark, data_root, scratch):
 
 def test_daily_scoring_resumes_to_the_same_table(spark, data_root, scratch):
     d = f"{data_root}/sf0.001"
-    full = table_jobs.daily_partitioned_scoring(spark, d, out_dir=f"{scratch}/full", days_per_job=30)
-    table_jobs.daily_partitioned_scoring(spark, d, out_dir=f"{scratch}/resumed", days_per_job=30, stop_after_days=40)
-    resumed = table_jobs.daily_partitioned_scoring(spark, d, out_dir=f"{scratch}/resumed", days_per_job=30)
+    full = table_jobs.daily_partitioned_scoring(spark, d, out_dir=f"{scratch}/full")
+    table_jobs.daily_partitioned_scoring(spark, d, out_dir=f"{scratch}/resumed", stop_after_days=40)
+    resumed = table_jobs.daily_partitioned_scoring(spark, d, out_dir=f"{scratch}/resumed")
     assert sorted(map(tuple, resumed.collect()), key=str) == sorted(map(tuple, full.collect()), key=str)
     assert full.count() == full.select("transaction_id").distinct().count()
 
@@ -104,3 +104,16 @@ def test_csv_export_loads_back_by_position(spark, data_root, scratch):
     assert sorted(map(tuple, stored.collect()), key=str) == sorted(map(tuple, scored.collect()), key=str)
     expected = dict(table_jobs.quality.constraint_violations(scored).collect())
     assert dict(violations.collect()) == expected
+
+
+def test_daily_scoring_uses_each_days_own_threshold(spark, data_root, scratch):
+    from paysentry.functions.quantile import exact_quantiles
+    from paysentry.operators.analysis import explanation_mismatches
+
+    d = f"{data_root}/odd"
+    table = table_jobs.daily_partitioned_scoring(spark, d, out_dir=f"{scratch}/days")
+    assert table.count() == table.select("transaction_id").distinct().count()
+    for day in [r[0] for r in table.select("booking_date").distinct().limit(3).collect()]:
+        rows = table.where(F.col("booking_date").eqNullSafe(F.lit(day)))
+        _, (t,) = exact_quantiles(rows, "amount_eur", [0.97])
+        assert explanation_mismatches(rows, t).count() == 0
