@@ -18,7 +18,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -34,6 +35,16 @@ def build_session(master: str | None = None, app_name: str = "paysentry", **conf
     return builder.getOrCreate()
 
 
+def suggested_shuffle_partitions(input_bytes: int, target_bytes: int = 256 * 1024**2, minimum: int = 8) -> int:
+    """Shuffle partitions so that each holds about ``target_bytes`` of the input.
+
+    Set it as ``spark.sql.shuffle.partitions`` (or AQE's initial partition number)
+    for a run over ``input_bytes`` of Parquet; AQE then coalesces what turns out
+    smaller. For 100 TB this gives about 400,000 partitions.
+    """
+    return max(minimum, -(-int(input_bytes) // int(target_bytes)))
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -51,3 +51,10 @@ def test_grouped_exact_quantile_matches_numpy(spark):
         vals = [v for k, v in rows if k == g]
         assert got[g] == (len(vals), pytest.approx(float(np.quantile(vals, 0.97)), rel=1e-12))
     assert got[9] == (1, 7.5)
+
+
+def test_suggested_shuffle_partitions():
+    from paysentry.session import suggested_shuffle_partitions
+
+    assert suggested_shuffle_partitions(0) == 8
+    assert suggested_shuffle_partitions(100 * 1024**4) == 409600
