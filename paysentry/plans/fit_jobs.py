@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,10 +90,18 @@ def fit_and_score_payments(spark: SparkSession, data_dir: str, out_dir: str | No
     result.model.nodes_frame(spark).write.mode("overwrite").parquet(f"{out}/forest_nodes.parquet")
     result.scored.write.mode("overwrite").parquet(f"{out}/scored_payments.parquet")
     scored = spark.read.parquet(f"{out}/scored_payments.parquet")
-    csv_io.export_scored_csv(scored, f"{out}/scored_payments_csv")
-    csv_io.write_csv(analysis.top_anomalies(scored), f"{out}/top_anomalies_csv")
-    analysis.run_summary(scored).write.mode("overwrite").parquet(f"{out}/run_summary.parquet")
-    evaluation.classification_metrics(scored).write.mode("overwrite").parquet(f"{out}/classification_report.parquet")
+    outputs = [
+        lambda: csv_io.export_scored_csv(scored, f"{out}/scored_payments_csv"),
+        lambda: csv_io.write_csv(analysis.top_anomalies(scored), f"{out}/top_anomalies_csv"),
+        lambda: analysis.run_summary(scored).write.mode("overwrite").parquet(f"{out}/run_summary.parquet"),
+        lambda: evaluation.classification_metrics(scored).write.mode("overwrite").parquet(
+            f"{out}/classification_report.parquet"
+        ),
+    ]
+    # The four outputs read the written table independently, so they run as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        for done in [pool.submit(write) for write in outputs]:
+            done.result()
     return scored
 
 
