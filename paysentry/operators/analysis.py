@@ -75,30 +75,38 @@ def amount_histogram(scored: DataFrame, bins: int = config.HISTOGRAM_BINS) -> Da
     left-joined to every (class, bin) so empty bins appear with count 0.
     """
     rows = scored.where(F.col("amount_eur").isNotNull()).select(
-        "is_model_anomaly", cents("amount_eur").alias("_c")
+        "is_model_anomaly", "amount_eur", cents("amount_eur").alias("_c")
     )
+    same = F.col("_lo") == F.col("_hi")
     ranges = (
         rows.groupBy("is_model_anomaly")
-        .agg(F.min("_c").alias("_lo"), F.max("_c").alias("_hi"))
+        .agg(
+            F.min("_c").alias("_lo"),
+            F.max("_c").alias("_hi"),
+            F.min("amount_eur").alias("_lo_eur"),
+            F.max("amount_eur").alias("_hi_eur"),
+        )
         .withColumns(
             {
-                "_lo": F.when(F.col("_lo") == F.col("_hi"), F.col("_lo") - 50).otherwise(F.col("_lo")),
-                "_hi": F.when(F.col("_lo") == F.col("_hi"), F.col("_hi") + 50).otherwise(F.col("_hi")),
+                "_lo_eur": F.when(same, F.col("_lo_eur") - 0.5).otherwise(F.col("_lo_eur")),
+                "_hi_eur": F.when(same, F.col("_hi_eur") + 0.5).otherwise(F.col("_hi_eur")),
+                "_lo": F.when(same, F.col("_lo") - 50).otherwise(F.col("_lo")),
+                "_hi": F.when(same, F.col("_hi") + 50).otherwise(F.col("_hi")),
             }
         )
     )
     span = F.col("_hi") - F.col("_lo")
-    binned = rows.join(F.broadcast(ranges), "is_model_anomaly").withColumn(
+    binned = rows.join(F.broadcast(ranges.select("is_model_anomaly", "_lo", "_hi")), "is_model_anomaly").withColumn(
         "bin",
         F.least(F.lit(bins - 1), F.call_function("div", (F.col("_c") - F.col("_lo")) * bins, span)).cast("int"),
     )
     counts = binned.groupBy("is_model_anomaly", "bin").agg(F.count(F.lit(1)).alias("transaction_count"))
-    lo_eur = F.col("_lo") / 100.0
+    lo, width = F.col("_lo_eur"), F.col("_hi_eur") - F.col("_lo_eur")
     grid = ranges.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1)))).select(
         "is_model_anomaly",
         "bin",
-        (lo_eur + F.col("bin") * (span / 100.0) / bins).alias("lower_edge"),
-        (lo_eur + (F.col("bin") + 1) * (span / 100.0) / bins).alias("upper_edge"),
+        (lo + F.col("bin") * width / bins).alias("lower_edge"),
+        (lo + (F.col("bin") + 1) * width / bins).alias("upper_edge"),
     )
     return (
         grid.join(counts, ["is_model_anomaly", "bin"], "left")
@@ -143,22 +151,25 @@ FROM scored_payments WHERE amount_eur IS NOT NULL"""
 
 AMOUNT_HISTOGRAM_SQL = """
 WITH r AS (
-  SELECT is_model_anomaly, CAST(round(amount_eur * 100) AS BIGINT) AS c
+  SELECT is_model_anomaly, amount_eur AS a, CAST(round(amount_eur * 100) AS BIGINT) AS c
   FROM scored_payments WHERE amount_eur IS NOT NULL
 ), g0 AS (
-  SELECT is_model_anomaly, min(c) AS lo, max(c) AS hi FROM r GROUP BY is_model_anomaly
+  SELECT is_model_anomaly, min(c) AS lo, max(c) AS hi, min(a) AS lo_a, max(a) AS hi_a
+  FROM r GROUP BY is_model_anomaly
 ), g AS (
   SELECT is_model_anomaly,
          CASE WHEN lo = hi THEN lo - 50 ELSE lo END AS lo,
-         CASE WHEN lo = hi THEN hi + 50 ELSE hi END AS hi
+         CASE WHEN lo = hi THEN hi + 50 ELSE hi END AS hi,
+         CASE WHEN lo = hi THEN lo_a - 0.5 ELSE lo_a END AS lo_a,
+         CASE WHEN lo = hi THEN hi_a + 0.5 ELSE hi_a END AS hi_a
   FROM g0
 ), counts AS (
   SELECT r.is_model_anomaly, least(39, (r.c - g.lo) * 40 // (g.hi - g.lo)) AS bin, count(*) AS n
   FROM r JOIN g USING (is_model_anomaly) GROUP BY 1, 2
 )
 SELECT g.is_model_anomaly, b.bin::INTEGER AS bin,
-       g.lo / 100.0 + b.bin * ((g.hi - g.lo) / 100.0) / 40 AS lower_edge,
-       g.lo / 100.0 + (b.bin + 1) * ((g.hi - g.lo) / 100.0) / 40 AS upper_edge,
+       g.lo_a + b.bin * (g.hi_a - g.lo_a) / 40 AS lower_edge,
+       g.lo_a + (b.bin + 1) * (g.hi_a - g.lo_a) / 40 AS upper_edge,
        coalesce(counts.n, 0)::BIGINT AS transaction_count
 FROM g CROSS JOIN range(40) b(bin)
 LEFT JOIN counts ON counts.is_model_anomaly = g.is_model_anomaly AND counts.bin = b.bin"""

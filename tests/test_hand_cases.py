@@ -161,3 +161,17 @@ def test_empty_table(spark):
     o = quality.dq_overview(df).first()
     assert (o.total_transactions, o.unique_customers) == (0, 0)
     assert all(v is None for v in quality.dq_missing_values(df).first())
+
+
+def test_histogram_single_amount_and_maximum(spark):
+    from paysentry.operators.analysis import amount_histogram
+
+    df = spark.createDataFrame(
+        [(7.25, 1), (7.25, 1), (0.0, 0), (10.0, 0), (2.5, 0), (None, 0)], "amount_eur double, is_model_anomaly int"
+    )
+    rows = {(r.is_model_anomaly, r.bin): r for r in amount_histogram(df).collect()}
+    assert len(rows) == 80
+    assert rows[(1, 20)].transaction_count == 2 and rows[(1, 0)].lower_edge == 6.75 and rows[(1, 39)].upper_edge == 7.75
+    assert rows[(0, 0)].transaction_count == 1 and rows[(0, 10)].transaction_count == 1
+    assert rows[(0, 39)].transaction_count == 1 and rows[(0, 39)].upper_edge == 10.0
+    assert sum(r.transaction_count for r in rows.values()) == 5
