@@ -111,14 +111,17 @@ SEEDS = (1, 2, 3, 4, 5)
 def seed_stability_evaluation(spark: SparkSession, data_dir: str, seeds: Sequence[int] = SEEDS) -> DataFrame:
     """Refit on the current payments under each seed and report anomaly-class quality per seed."""
     rows = checkpointed(featured(current_payments(tables.payments(spark, data_dir))))
-    parts = []
-    for seed in seeds:
+
+    def evaluate(seed: int) -> DataFrame:
         model, scored = fit_model(rows, seed=seed)
         labelled = with_labels(scored, model.score_offset)
         q = evaluation.anomaly_quality(labelled).select(
             F.lit(int(seed)).cast("long").alias("seed"), "flagged_rows", "precision", "recall", "f1_score"
         )
-        parts.append(checkpointed(q))
+        return checkpointed(q)
+
+    # Each fit already uses every core, so the seeds run one after another.
+    parts = [evaluate(seed) for seed in seeds]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
