@@ -5,7 +5,7 @@ count passes ``rows_per_task`` is split into ceil(count / rows_per_task) salts:
 its rows are spread over the salts by a hash of their content and its statistics
 row is repeated once per salt.
 
-The statistics are materialised once (reliable checkpoint in the shared folder),
+The statistics are materialised once (a Parquet table in the shared folder),
 so the aggregate that produces them runs once. The hot keys are read from them;
 there are at most total_rows / rows_per_task of them, which bounds the list that
 is collected and broadcast. With no hot key the join is a plain equi-join.
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from paysentry.session import shared_dir
+from paysentry.session import materialize
 
 DEFAULT_ROWS_PER_TASK = 1_000_000
 
@@ -31,8 +31,7 @@ def join_key_stats(
 ) -> DataFrame:
     """Inner equi-join of ``rows`` with ``stats`` (one row per ``key``), salting hot keys."""
     spark = rows.sparkSession
-    shared_dir(spark)
-    stats = stats.checkpoint(eager=True)
+    stats = materialize(stats, "key_stats")
     hot_rows = (
         stats.where(F.col(count_col) > rows_per_task)
         .select(key, F.ceil(F.col(count_col) / F.lit(rows_per_task)).cast("int").alias("_salts"))

@@ -1,8 +1,8 @@
 """Jobs over the raw feed ``payments`` with the stored forests ``forest_models`` / ``forest_nodes``.
 
 Scoring a row walks it through every tree, so jobs that need the scores more than
-once (a cut-off, then a count above it) score once and cut the lineage with a
-reliable ``checkpoint()`` in the shared checkpoint folder.
+once (a cut-off, then a count above it) score once and cut the lineage by
+writing a Parquet table in the shared folder, which later passes read by column.
 """
 
 from __future__ import annotations
@@ -20,14 +20,13 @@ from paysentry.operators import evaluation, feed, quality
 from paysentry.operators.dedup import current_payments as _current
 from paysentry.operators.forest import Forest, load_forest
 from paysentry.operators.scoring import featured, scored_table, with_isolation_scores, with_labels
-from paysentry.session import shared_dir
+from paysentry.session import materialize
 from paysentry.sources import tables
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` as a Parquet table in the shared folder and cut its lineage."""
+    return materialize(df, "stage")
 
 
 def model(spark: SparkSession, data_dir: str, model_id: int) -> tuple[Forest, dict]:

@@ -66,3 +66,15 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/paysentry/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, label: str = "stage"):
+    """Write ``df`` as a Parquet table in a fresh folder under the shared folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint, survives the loss of any
+    executor, and keeps later passes columnar: a pass that needs one column
+    reads one column.
+    """
+    path = run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
