@@ -16,6 +16,7 @@ from paysentry.operators.dedup import current_payments
 from paysentry.operators.forest import IsolationForest, IsolationForestModel
 from paysentry.operators.scoring import featured, model_inputs_present, scored_table, with_isolation_scores, with_labels
 from paysentry.plans.model_jobs import checkpointed
+from paysentry.schema import FEATURE_COLUMNS, RAW_COLUMNS
 from paysentry.session import run_dir
 from paysentry.sources import csv_io, tables
 
@@ -56,7 +57,7 @@ def fit_and_score(
     seed: int = config.SEED,
 ) -> FitResult:
     """Fit on ``raw`` rows, score them, centre on the cut-off and explain: the 15-column table."""
-    rows = checkpointed(featured(raw))
+    rows = checkpointed(featured(raw).select(*RAW_COLUMNS, *FEATURE_COLUMNS))
     model, scored = fit_model(rows, n_trees, max_samples, contamination, seed)
     n, (threshold,) = exact_quantiles(scored, "amount_eur", [config.HIGH_AMOUNT_QUANTILE])
     out = scored_table(with_labels(scored, model.score_offset), threshold)
@@ -65,7 +66,7 @@ def fit_and_score(
 
 def fit_isolation_forest(spark: SparkSession, data_dir: str, n_trees: int = config.N_TREES, seed: int = config.SEED) -> DataFrame:
     """Fit on every payments row with complete inputs; store model and trees; return the node table."""
-    rows = checkpointed(featured(tables.payments(spark, data_dir)))
+    rows = checkpointed(featured(tables.payments(spark, data_dir)).select(*RAW_COLUMNS, "received_at", *FEATURE_COLUMNS))
     model, _ = fit_model(rows, n_trees=n_trees, seed=seed)
     out = run_dir(spark, "forest")
     model.model_row(spark).write.parquet(f"{out}/forest_models.parquet")
@@ -110,7 +111,7 @@ SEEDS = (1, 2, 3, 4, 5)
 
 def seed_stability_evaluation(spark: SparkSession, data_dir: str, seeds: Sequence[int] = SEEDS) -> DataFrame:
     """Refit on the current payments under each seed and report anomaly-class quality per seed."""
-    rows = checkpointed(featured(current_payments(tables.payments(spark, data_dir))))
+    rows = checkpointed(featured(current_payments(tables.payments(spark, data_dir))).select(*RAW_COLUMNS, *FEATURE_COLUMNS))
 
     def evaluate(seed: int) -> DataFrame:
         model, scored = fit_model(rows, seed=seed)

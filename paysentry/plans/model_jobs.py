@@ -20,6 +20,7 @@ from paysentry.operators import evaluation, feed, quality
 from paysentry.operators.dedup import current_payments as _current
 from paysentry.operators.forest import Forest, load_forest
 from paysentry.operators.scoring import featured, scored_table, with_isolation_scores, with_labels
+from paysentry.schema import FEATURE_COLUMNS, RAW_COLUMNS
 from paysentry.session import materialize
 from paysentry.sources import tables
 
@@ -195,7 +196,7 @@ def _current_scored(spark: SparkSession, data_dir: str, forest: Forest) -> DataF
 def score_current(spark: SparkSession, data_dir: str, model_id: int = 1) -> DataFrame:
     """Current rows scored with a stored model and explained: the 15-column scored table."""
     forest, meta = model(spark, data_dir, model_id)
-    rows = checkpointed(_current_scored(spark, data_dir, forest))
+    rows = checkpointed(_current_scored(spark, data_dir, forest).select(*RAW_COLUMNS, *FEATURE_COLUMNS, "isolation_score"))
     _, t = amount_threshold_value(rows)
     return scored_table(with_labels(rows, meta["score_offset"]), t)
 
