@@ -174,6 +174,7 @@ def daily_partitioned_scoring(
     model_id: int = 1,
     out_dir: str | None = None,
     stop_after_days: int | None = None,
+    days_per_job: int = 31,
 ) -> DataFrame:
     """Score the current payments into a table partitioned by booking date, resumably.
 
@@ -181,12 +182,16 @@ def daily_partitioned_scoring(
        marker records that the staging is complete, so a restart reuses it.
     2. Each day's amount threshold (0.97 quantile of that day's rows) comes from
        one grouped aggregate over the staged amounts.
-    3. Days are written one job at a time: a job reads only its day's staged
-       partition, adds the explanation and replaces that day's partition. The
-       output committer moves a day's files into place only when its job
-       commits, so the committed partitions are the record of finished days. A
-       restarted run writes only the days still missing. ``stop_after_days``
-       ends the run early, as an interrupted run would.
+    3. Days are written in batches of ``days_per_job`` booking days, oldest
+       first, one Spark job per batch: a job reads only its days' staged
+       partitions (partition pruning), joins each row to its day's threshold
+       (a broadcast table of at most ``days_per_job`` rows, so no shuffle) and
+       replaces exactly those days' partitions (dynamic partition overwrite).
+       The output committer moves a day's files into place only when its job
+       commits, so the committed partitions are the record of finished days; a
+       restarted run writes only the days still missing, and a run stopped
+       inside a batch loses that batch's work only. ``stop_after_days`` ends
+       the run early, as an interrupted run would.
     """
     out = out_dir or run_dir(spark, "daily_scoring")
     staging = f"{out}/{STAGING}"
@@ -211,12 +216,26 @@ def daily_partitioned_scoring(
     todo = [d for d in days if _day_key(d) not in finished]
     if stop_after_days is not None:
         todo = todo[:stop_after_days]
-    for day in todo:
-        key = _day_key(day)
-        part = staged.where(F.col("booking_date").isNull() if day is None else F.col("booking_date") == F.lit(day))
-        part = part.withColumn("explanation", explanation(thresholds.get(key))).select(*SCORED_COLUMNS)
-        folder = NULL_PARTITION if day is None else day.isoformat()
-        part.write.mode("overwrite").parquet(f"{out}/scored/booking_date={folder}")
+    for start in range(0, len(todo), days_per_job):
+        batch = todo[start : start + days_per_job]
+        cuts = spark.createDataFrame(
+            [(d, thresholds.get(_day_key(d))) for d in batch], "cut_day DATE, day_threshold DOUBLE"
+        )
+        wanted = F.col("booking_date").isin([d for d in batch if d is not None])
+        if None in batch:
+            wanted = wanted | F.col("booking_date").isNull()
+        rows = staged.where(wanted).join(
+            F.broadcast(cuts), F.col("booking_date").eqNullSafe(F.col("cut_day")), "inner"
+        )
+        rows.select(
+            *[
+                explanation(F.col("day_threshold")).alias(c) if c == "explanation" else F.col(c)
+                for c in SCORED_COLUMNS
+            ],
+            "booking_date",
+        ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("booking_date").parquet(
+            f"{out}/scored"
+        )
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCORED.fields) + ", booking_date DATE"
     return spark.read.schema(schema).parquet(f"{out}/scored")
 
