@@ -97,6 +97,25 @@ def test_daily_scoring_resumes_to_the_same_table(spark, data_root, scratch):
     assert full.count() == full.select("transaction_id").distinct().count()
 
 
+def test_daily_scoring_rewrites_only_missing_days(spark, data_root, scratch):
+    import shutil
+
+    d = f"{data_root}/sf0.001"
+    out = f"{scratch}/days"
+    full = table_jobs.daily_partitioned_scoring(spark, d, out_dir=out, days_per_job=7)
+    before = sorted(map(tuple, full.collect()), key=str)
+    days = sorted(p for p in os.listdir(f"{out}/scored") if p.startswith("booking_date="))
+    assert len(days) > 7
+    kept = {p: sorted(os.listdir(f"{out}/scored/{p}")) for p in days}
+    lost = days[len(days) // 2]
+    shutil.rmtree(f"{out}/scored/{lost}")
+    after = table_jobs.daily_partitioned_scoring(spark, d, out_dir=out, days_per_job=7)
+    assert sorted(map(tuple, after.collect()), key=str) == before
+    for p in days:
+        if p != lost:
+            assert sorted(os.listdir(f"{out}/scored/{p}")) == kept[p]
+
+
 def test_csv_export_loads_back_by_position(spark, data_root, scratch):
     scored = tables.scored_payments(spark, f"{data_root}/odd")
     csv_io.export_scored_csv(scored, f"{scratch}/csv")
