@@ -35,3 +35,26 @@ def first_received_payments(payments: DataFrame) -> DataFrame:
 def upsert_current(current: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Merge a later arrival batch into a current table by the same rule (later received wins)."""
     return current_payments(current.select(*PAYMENT_COLUMNS).unionByName(arrivals.select(*PAYMENT_COLUMNS)))
+
+
+def _pick_one_per_id_sql(received_order: str) -> str:
+    columns = ", ".join(PAYMENT_COLUMNS)
+    tie_break = ", ".join(f"{c} ASC NULLS FIRST" for c in PAYMENT_COLUMNS if c not in ("transaction_id", "received_at"))
+    return f"""
+SELECT {columns}
+FROM (
+    SELECT {columns},
+           ROW_NUMBER() OVER (
+               PARTITION BY transaction_id ORDER BY received_at {received_order}, {tie_break}
+           ) AS pick
+    FROM payments
+) AS ranked
+WHERE pick = 1
+"""
+
+
+# The current version of each id: latest received, then the smallest row.
+CURRENT_PAYMENTS_SQL = _pick_one_per_id_sql("DESC NULLS LAST")
+
+# The first delivery of each id: earliest received, then the smallest row.
+FIRST_RECEIVED_PAYMENTS_SQL = _pick_one_per_id_sql("ASC NULLS FIRST")

@@ -8,10 +8,17 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from paysentry.operators.dedup import current_payments, first_received_payments, upsert_current
+from paysentry.operators.dedup import (
+    CURRENT_PAYMENTS_SQL,
+    FIRST_RECEIVED_PAYMENTS_SQL,
+    current_payments,
+    first_received_payments,
+    upsert_current,
+)
 from paysentry.plans import table_jobs
 from paysentry.schema import PAYMENTS
 from paysentry.sources import csv_io, tables
+from oracle import compare
 
 T0 = dt.datetime(2026, 1, 1, 10, 0)
 
@@ -136,3 +143,16 @@ def test_daily_scoring_uses_each_days_own_threshold(spark, data_root, scratch):
         rows = table.where(F.col("booking_date").eqNullSafe(F.lit(day)))
         _, (t,) = exact_quantiles(rows, "amount_eur", [0.97])
         assert explanation_mismatches(rows, t).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_one_row_per_id_matches_sql(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    payments = tables.payments(spark, d)
+    cases = (
+        (current_payments(payments), CURRENT_PAYMENTS_SQL),
+        (first_received_payments(payments), FIRST_RECEIVED_PAYMENTS_SQL),
+    )
+    for df, sql in cases:
+        ok, why = compare(df, sql, d)
+        assert ok, why
