@@ -52,3 +52,23 @@ def add_features(
             "is_unusual_category": unusual_category_flag(categories=unusual_categories),
         }
     )
+
+
+# Reference SQL over the raw payments table, one output row per stored row.
+AMOUNT_LOG_SQL_EXPR = "CASE WHEN amount_eur > -1 THEN ln(1 + amount_eur) END AS amount_log"
+NIGHT_SQL_EXPR = "CASE WHEN transaction_hour IN (0, 1, 2, 3, 4, 23) THEN 1 ELSE 0 END AS is_night_transaction"
+FOREIGN_SQL_EXPR = "CASE WHEN country IS NOT DISTINCT FROM 'DE' THEN 0 ELSE 1 END AS is_foreign_country"
+UNUSUAL_SQL_EXPR = (
+    "CASE WHEN merchant_category IN ('luxury_goods', 'cash_withdrawal', 'unknown_merchant', 'electronics') "
+    "THEN 1 ELSE 0 END AS is_unusual_category"
+)
+
+TRANSACTION_FEATURES_SQL = f"""
+SELECT transaction_id, received_at, amount_eur, transaction_hour, country, merchant_category,
+       {AMOUNT_LOG_SQL_EXPR}, {NIGHT_SQL_EXPR}, {FOREIGN_SQL_EXPR}, {UNUSUAL_SQL_EXPR}
+FROM payments
+"""
+AMOUNT_LOG_FEATURE_SQL = f"SELECT transaction_id, received_at, amount_eur, {AMOUNT_LOG_SQL_EXPR} FROM payments"
+NIGHT_FLAG_SQL = f"SELECT transaction_id, received_at, transaction_hour, {NIGHT_SQL_EXPR} FROM payments"
+FOREIGN_COUNTRY_FLAG_SQL = f"SELECT transaction_id, received_at, country, {FOREIGN_SQL_EXPR} FROM payments"
+UNUSUAL_CATEGORY_FLAG_SQL = f"SELECT transaction_id, received_at, merchant_category, {UNUSUAL_SQL_EXPR} FROM payments"

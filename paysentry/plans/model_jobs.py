@@ -101,6 +101,13 @@ def amount_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return one_row(spark, {"amount_rows": n, "amount_threshold": t}, "amount_rows BIGINT, amount_threshold DOUBLE")
 
 
+# Reference SQL: count and linearly interpolated 0.97 quantile of the non-null amounts.
+AMOUNT_THRESHOLD_SQL = """
+SELECT count(amount_eur)::BIGINT AS amount_rows, quantile_cont(amount_eur, 0.97) AS amount_threshold
+FROM payments
+"""
+
+
 def approx_amount_threshold(spark: SparkSession, data_dir: str, rank_error: float = 0.001) -> DataFrame:
     """0.97 amount quantile from a sketch: one pass, rank error at most rank_error * n."""
     accuracy = int(10 / rank_error)
