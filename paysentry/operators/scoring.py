@@ -141,3 +141,26 @@ c AS (
 )
 SELECT f.transaction_id, f.received_at, h.h AS mean_path_length, pow(2, -h.h / c.c) AS isolation_score
 FROM f LEFT JOIN h ON h.rid = f.rid CROSS JOIN c"""
+
+# The isolation score minus stored model 1's score offset, for every payments row.
+CENTRED_ANOMALY_SCORES_SQL = f"""
+SELECT s.transaction_id, s.received_at, s.isolation_score - m.score_offset AS anomaly_score
+FROM ({ISOLATION_SCORES_SQL}) AS s
+CROSS JOIN (SELECT score_offset FROM forest_models WHERE model_id = 1) AS m"""
+
+# Model 1's contamination cut-off recomputed on the payments: the linearly
+# interpolated (1 - contamination) quantile of the non-null isolation scores.
+CONTAMINATION_CUTOFF_SQL = f"""
+WITH s AS (SELECT isolation_score AS v FROM ({ISOLATION_SCORES_SQL}) AS x WHERE isolation_score IS NOT NULL),
+mc AS (SELECT contamination FROM forest_models WHERE model_id = 1),
+r AS (SELECT v, row_number() OVER (ORDER BY v) - 1 AS k FROM s),
+pn AS (SELECT count(*) AS n, (1 - (SELECT contamination FROM mc)) * (count(*) - 1) AS pos FROM s),
+lo AS (SELECT r.v AS v0 FROM r, pn WHERE r.k = floor(pn.pos)),
+hi AS (SELECT r.v AS v1 FROM r, pn WHERE r.k = least(floor(pn.pos) + 1, pn.n - 1)),
+cut AS (
+  SELECT CASE WHEN pn.n = 0 THEN NULL ELSE lo.v0 + (pn.pos - floor(pn.pos)) * (hi.v1 - lo.v0) END AS cut_off
+  FROM pn LEFT JOIN lo ON TRUE LEFT JOIN hi ON TRUE
+)
+SELECT 1::BIGINT AS model_id, (SELECT contamination FROM mc) AS contamination, pn.n::BIGINT AS scored_rows,
+       cut.cut_off, (SELECT count(*) FROM s WHERE v > cut.cut_off)::BIGINT AS flagged_rows
+FROM pn CROSS JOIN cut"""

@@ -1,4 +1,4 @@
-"""Feature, threshold and streaming-count jobs against their reference SQL over the same tables."""
+"""Feature, threshold, stored-model score and streaming-count jobs against reference SQL over the same tables."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import pytest
 from oracle import compare
 
 from paysentry.functions import features
+from paysentry.operators import scoring
 from paysentry.plans import model_jobs
 from paysentry.streaming import jobs as streaming_jobs
 
@@ -16,6 +17,9 @@ ROW_JOBS = {
     "foreign_country_flag": (model_jobs.foreign_country_flag, features.FOREIGN_COUNTRY_FLAG_SQL),
     "unusual_category_flag": (model_jobs.unusual_category_flag, features.UNUSUAL_CATEGORY_FLAG_SQL),
     "amount_threshold": (model_jobs.amount_threshold, model_jobs.AMOUNT_THRESHOLD_SQL),
+    "isolation_scores": (model_jobs.isolation_scores, scoring.ISOLATION_SCORES_SQL),
+    "centred_anomaly_scores": (model_jobs.centred_anomaly_scores, scoring.CENTRED_ANOMALY_SCORES_SQL),
+    "contamination_cutoff": (model_jobs.contamination_cutoff, scoring.CONTAMINATION_CUTOFF_SQL),
 }
 
 
