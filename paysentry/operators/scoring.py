@@ -87,11 +87,13 @@ def model_inputs_present(cols=config.FEATURE_ORDER) -> Column:
 
 
 # --- Reference SQL (DuckDB) -------------------------------------------------------
-# Walks every payments row through every tree of stored model 1 with a recursive
-# query: the slow, obviously-correct statement of what the vectorised scorer does.
+# Walks every row through every tree of a stored model with a recursive query:
+# the slow, obviously-correct statement of what the vectorised scorer does.
 # A split with a missing feature or threshold is not true, so the row goes right.
 
-ISOLATION_SCORES_SQL = """
+def isolation_scores_sql(model_id: int = 1, source: str = "payments") -> str:
+    """The tree walk of stored model ``model_id`` over the rows of ``source`` (a table or subquery)."""
+    return f"""
 WITH RECURSIVE
 f AS (
   SELECT row_number() OVER (ORDER BY transaction_id, received_at, customer_id, amount_eur, transaction_hour,
@@ -103,12 +105,12 @@ f AS (
          CASE WHEN country IS NOT DISTINCT FROM 'DE' THEN 0 ELSE 1 END AS is_foreign_country,
          CASE WHEN merchant_category IN ('luxury_goods', 'cash_withdrawal', 'unknown_merchant', 'electronics')
               THEN 1 ELSE 0 END AS is_unusual_category
-  FROM payments
+  FROM {source} AS p
 ),
-m AS (SELECT * FROM forest_models WHERE model_id = 1),
+m AS (SELECT * FROM forest_models WHERE model_id = {int(model_id)}),
 n AS (
   SELECT DISTINCT tree_id, node_id, depth, feature, threshold, node_size, is_leaf
-  FROM forest_nodes WHERE model_id = 1
+  FROM forest_nodes WHERE model_id = {int(model_id)}
 ),
 walk(rid, tree_id, node_id) AS (
   SELECT f.rid, t.tree_id, CAST(1 AS BIGINT)
@@ -142,17 +144,22 @@ c AS (
 SELECT f.transaction_id, f.received_at, h.h AS mean_path_length, pow(2, -h.h / c.c) AS isolation_score
 FROM f LEFT JOIN h ON h.rid = f.rid CROSS JOIN c"""
 
+
+ISOLATION_SCORES_SQL = isolation_scores_sql()
+
 # The isolation score minus stored model 1's score offset, for every payments row.
 CENTRED_ANOMALY_SCORES_SQL = f"""
 SELECT s.transaction_id, s.received_at, s.isolation_score - m.score_offset AS anomaly_score
 FROM ({ISOLATION_SCORES_SQL}) AS s
 CROSS JOIN (SELECT score_offset FROM forest_models WHERE model_id = 1) AS m"""
 
-# Model 1's contamination cut-off recomputed on the payments: the linearly
-# interpolated (1 - contamination) quantile of the non-null isolation scores.
-CONTAMINATION_CUTOFF_SQL = f"""
-WITH s AS (SELECT isolation_score AS v FROM ({ISOLATION_SCORES_SQL}) AS x WHERE isolation_score IS NOT NULL),
-mc AS (SELECT contamination FROM forest_models WHERE model_id = 1),
+def cutoff_ctes(model_id: int = 1) -> str:
+    """CTEs that, given ``s(v)`` of non-null scores, give ``pn(n, pos)`` and ``cut(cut_off)``.
+
+    cut_off is the linearly interpolated (1 - contamination) quantile of v, with
+    the contamination of stored model ``model_id``; NULL when s is empty.
+    """
+    return f"""mc AS (SELECT contamination FROM forest_models WHERE model_id = {int(model_id)}),
 r AS (SELECT v, row_number() OVER (ORDER BY v) - 1 AS k FROM s),
 pn AS (SELECT count(*) AS n, (1 - (SELECT contamination FROM mc)) * (count(*) - 1) AS pos FROM s),
 lo AS (SELECT r.v AS v0 FROM r, pn WHERE r.k = floor(pn.pos)),
@@ -160,7 +167,20 @@ hi AS (SELECT r.v AS v1 FROM r, pn WHERE r.k = least(floor(pn.pos) + 1, pn.n - 1
 cut AS (
   SELECT CASE WHEN pn.n = 0 THEN NULL ELSE lo.v0 + (pn.pos - floor(pn.pos)) * (hi.v1 - lo.v0) END AS cut_off
   FROM pn LEFT JOIN lo ON TRUE LEFT JOIN hi ON TRUE
-)
+)"""
+
+
+# Model 1's contamination cut-off recomputed on the payments.
+CONTAMINATION_CUTOFF_SQL = f"""
+WITH s AS (SELECT isolation_score AS v FROM ({ISOLATION_SCORES_SQL}) AS x WHERE isolation_score IS NOT NULL),
+{cutoff_ctes(1)}
 SELECT 1::BIGINT AS model_id, (SELECT contamination FROM mc) AS contamination, pn.n::BIGINT AS scored_rows,
        cut.cut_off, (SELECT count(*) FROM s WHERE v > cut.cut_off)::BIGINT AS flagged_rows
 FROM pn CROSS JOIN cut"""
+
+# Outlier prediction and 0/1 flag from model 1's centred score; NULL gives 1 and 0.
+CONTAMINATION_LABELS_SQL = f"""
+SELECT transaction_id, received_at, anomaly_score,
+       CASE WHEN anomaly_score > 0 THEN -1 ELSE 1 END AS model_prediction,
+       CASE WHEN anomaly_score > 0 THEN 1 ELSE 0 END AS is_model_anomaly
+FROM ({CENTRED_ANOMALY_SCORES_SQL}) AS c"""

@@ -17,9 +17,17 @@ from paysentry.functions import features as fx
 from paysentry.functions.explain import explanation
 from paysentry.functions.quantile import approx_quantile, exact_quantiles
 from paysentry.operators import evaluation, feed, quality
+from paysentry.operators.dedup import CURRENT_PAYMENTS_SQL
 from paysentry.operators.dedup import current_payments as _current
 from paysentry.operators.forest import Forest, load_forest
-from paysentry.operators.scoring import featured, scored_table, with_isolation_scores, with_labels
+from paysentry.operators.scoring import (
+    cutoff_ctes,
+    featured,
+    isolation_scores_sql,
+    scored_table,
+    with_isolation_scores,
+    with_labels,
+)
 from paysentry.schema import FEATURE_COLUMNS, RAW_COLUMNS
 from paysentry.session import materialize
 from paysentry.sources import tables
@@ -267,3 +275,37 @@ def daily_anomaly_rate(spark: SparkSession, data_dir: str, model_id: int = 1) ->
     """Flagged share per booking day of the current payments under a stored model."""
     forest, meta = model(spark, data_dir, model_id)
     return feed.daily_anomaly_rate(with_labels(_current_scored(spark, data_dir, forest), meta["score_offset"]))
+
+
+# --- Reference SQL over the current rows (DuckDB) ----------------------------------
+
+_CURRENT_ROWS = f"({CURRENT_PAYMENTS_SQL})"
+
+# Model 1's trees on the current rows, with a cut-off recomputed on those rows.
+RECALIBRATED_SCORES_SQL = f"""
+WITH x AS (SELECT * FROM ({isolation_scores_sql(1, _CURRENT_ROWS)}) AS y),
+s AS (SELECT isolation_score AS v FROM x WHERE isolation_score IS NOT NULL),
+{cutoff_ctes(1)}
+SELECT x.transaction_id, x.isolation_score, x.isolation_score - cut.cut_off AS anomaly_score,
+       CASE WHEN x.isolation_score - cut.cut_off > 0 THEN -1 ELSE 1 END AS model_prediction,
+       CASE WHEN x.isolation_score - cut.cut_off > 0 THEN 1 ELSE 0 END AS is_model_anomaly
+FROM x CROSS JOIN cut"""
+
+
+def _centred_current(model_id: int) -> str:
+    return f"""SELECT transaction_id,
+       isolation_score - (SELECT score_offset FROM forest_models WHERE model_id = {int(model_id)}) AS sc
+FROM ({isolation_scores_sql(model_id, _CURRENT_ROWS)}) AS y"""
+
+
+# Flag pairs of models 1 and 2 on the current rows, with labelled anomalies per pair.
+MODEL_AGREEMENT_SQL = f"""
+WITH cur AS ({CURRENT_PAYMENTS_SQL}),
+a AS ({_centred_current(1)}),
+b AS ({_centred_current(2)})
+SELECT CASE WHEN a.sc > 0 THEN 1 ELSE 0 END AS flag_model_a, CASE WHEN b.sc > 0 THEN 1 ELSE 0 END AS flag_model_b,
+       count(*)::BIGINT AS transaction_count, count_if(cur.is_synthetic_anomaly = 1)::BIGINT AS labelled_anomalies
+FROM cur
+JOIN a ON a.transaction_id IS NOT DISTINCT FROM cur.transaction_id
+JOIN b ON b.transaction_id IS NOT DISTINCT FROM cur.transaction_id
+GROUP BY 1, 2"""

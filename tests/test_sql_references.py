@@ -20,6 +20,9 @@ ROW_JOBS = {
     "isolation_scores": (model_jobs.isolation_scores, scoring.ISOLATION_SCORES_SQL),
     "centred_anomaly_scores": (model_jobs.centred_anomaly_scores, scoring.CENTRED_ANOMALY_SCORES_SQL),
     "contamination_cutoff": (model_jobs.contamination_cutoff, scoring.CONTAMINATION_CUTOFF_SQL),
+    "contamination_labels": (model_jobs.contamination_labels, scoring.CONTAMINATION_LABELS_SQL),
+    "recalibrated_scores": (model_jobs.recalibrated_scores, model_jobs.RECALIBRATED_SCORES_SQL),
+    "model_agreement": (model_jobs.model_agreement, model_jobs.MODEL_AGREEMENT_SQL),
 }
 
 
