@@ -148,12 +148,17 @@ def sweep_quality(scores: DataFrame, cutoffs: Sequence[tuple[float, float | None
 
 # --- Reference SQL (DuckDB) -------------------------------------------------------
 
-CONFUSION_COUNTS_SQL = """
+def confusion_counts_sql(source: str = "scored_payments") -> str:
+    """tp, fp, fn, tn of is_model_anomaly against is_synthetic_anomaly over ``source``."""
+    return f"""
 SELECT count(*) FILTER (WHERE is_model_anomaly = 1 AND is_synthetic_anomaly = 1)::BIGINT AS tp,
        count(*) FILTER (WHERE is_model_anomaly = 1 AND is_synthetic_anomaly = 0)::BIGINT AS fp,
        count(*) FILTER (WHERE is_model_anomaly = 0 AND is_synthetic_anomaly = 1)::BIGINT AS fn,
        count(*) FILTER (WHERE is_model_anomaly = 0 AND is_synthetic_anomaly = 0)::BIGINT AS tn
-FROM scored_payments"""
+FROM {source} AS scored"""
+
+
+CONFUSION_COUNTS_SQL = confusion_counts_sql()
 
 EVALUATION_BY_CATEGORY_SQL = """
 SELECT merchant_category,
@@ -163,8 +168,10 @@ SELECT merchant_category,
        count(*) FILTER (WHERE is_model_anomaly = 0 AND is_synthetic_anomaly = 0)::BIGINT AS tn
 FROM scored_payments GROUP BY merchant_category"""
 
-CLASSIFICATION_METRICS_SQL = f"""
-WITH c AS ({CONFUSION_COUNTS_SQL}),
+def classification_metrics_sql(source: str = "scored_payments") -> str:
+    """The five-row classification report over ``source``."""
+    return f"""
+WITH c AS ({confusion_counts_sql(source)}),
 m AS (
   SELECT *, tp + fp + fn + tn AS n,
          CASE WHEN tn + fn = 0 THEN 0.0 ELSE tn / (tn + fn)::DOUBLE END AS p0,
@@ -186,3 +193,6 @@ UNION ALL SELECT 'weighted avg',
   CASE WHEN n = 0 THEN 0.0 ELSE (r0 * (tn + fp) + r1 * (tp + fn)) / n END,
   CASE WHEN n = 0 THEN 0.0 ELSE (f0 * (tn + fp) + f1 * (tp + fn)) / n END,
   n::BIGINT FROM f"""
+
+
+CLASSIFICATION_METRICS_SQL = classification_metrics_sql()

@@ -309,3 +309,12 @@ FROM cur
 JOIN a ON a.transaction_id IS NOT DISTINCT FROM cur.transaction_id
 JOIN b ON b.transaction_id IS NOT DISTINCT FROM cur.transaction_id
 GROUP BY 1, 2"""
+
+# The classification report of model 1's flags on the current rows.
+CLASSIFICATION_METRICS_GIVEN_MODEL_SQL = evaluation.classification_metrics_sql(
+    f"""(
+SELECT cur.is_synthetic_anomaly, CASE WHEN a.sc > 0 THEN 1 ELSE 0 END AS is_model_anomaly
+FROM ({CURRENT_PAYMENTS_SQL}) AS cur
+JOIN ({_centred_current(1)}) AS a ON a.transaction_id IS NOT DISTINCT FROM cur.transaction_id
+)"""
+)

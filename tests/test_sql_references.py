@@ -23,6 +23,10 @@ ROW_JOBS = {
     "contamination_labels": (model_jobs.contamination_labels, scoring.CONTAMINATION_LABELS_SQL),
     "recalibrated_scores": (model_jobs.recalibrated_scores, model_jobs.RECALIBRATED_SCORES_SQL),
     "model_agreement": (model_jobs.model_agreement, model_jobs.MODEL_AGREEMENT_SQL),
+    "classification_metrics_given_model": (
+        model_jobs.classification_metrics_given_model,
+        model_jobs.CLASSIFICATION_METRICS_GIVEN_MODEL_SQL,
+    ),
 }
 
 
