@@ -34,3 +34,13 @@ def explanation(
         .otherwise(F.lit(""))
         .cast("string")
     )
+
+
+def explanation_sql(threshold: str) -> str:
+    """Reference SQL for the explanation, given a SQL expression for the high-amount threshold."""
+    return f"""CASE WHEN is_model_anomaly = 1 THEN coalesce(nullif(concat_ws('; ',
+         CASE WHEN amount_eur > {threshold} THEN 'unusually high amount' END,
+         CASE WHEN is_night_transaction = 1 THEN 'transaction at uncommon hour' END,
+         CASE WHEN is_foreign_country = 1 THEN 'foreign country transaction' END,
+         CASE WHEN is_unusual_category = 1 THEN 'unusual merchant category' END), ''),
+       'unusual combination of transaction features') ELSE '' END"""

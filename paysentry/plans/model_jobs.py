@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from paysentry import config
 from paysentry.functions import features as fx
-from paysentry.functions.explain import explanation
+from paysentry.functions.explain import explanation, explanation_sql
 from paysentry.functions.quantile import approx_quantile, exact_quantiles
 from paysentry.operators import evaluation, feed, quality
 from paysentry.operators.dedup import CURRENT_PAYMENTS_SQL
@@ -318,3 +318,21 @@ FROM ({CURRENT_PAYMENTS_SQL}) AS cur
 JOIN ({_centred_current(1)}) AS a ON a.transaction_id IS NOT DISTINCT FROM cur.transaction_id
 )"""
 )
+
+# The 15-column scored table of model 1 on the current rows; the amount threshold
+# is the interpolated 0.97 quantile of the current rows' amounts.
+SCORE_PAYMENTS_GIVEN_MODEL_SQL = f"""
+WITH cur AS ({CURRENT_PAYMENTS_SQL}),
+a AS ({_centred_current(1)}),
+t AS (SELECT quantile_cont(amount_eur, 0.97) AS t FROM cur),
+x AS (
+  SELECT cur.transaction_id, customer_id, amount_eur, transaction_hour, country, merchant_category,
+         is_synthetic_anomaly, {fx.AMOUNT_LOG_SQL_EXPR}, {fx.NIGHT_SQL_EXPR}, {fx.FOREIGN_SQL_EXPR},
+         {fx.UNUSUAL_SQL_EXPR},
+         CASE WHEN a.sc > 0 THEN -1 ELSE 1 END AS model_prediction,
+         CASE WHEN a.sc > 0 THEN 1 ELSE 0 END AS is_model_anomaly,
+         a.sc AS anomaly_score
+  FROM cur JOIN a ON a.transaction_id IS NOT DISTINCT FROM cur.transaction_id
+)
+SELECT x.*, {explanation_sql("t.t")} AS explanation
+FROM x CROSS JOIN t"""

@@ -50,3 +50,13 @@ def test_stream_final_result_matches_sql(spark, data_root, scratch, job, sql):
     d = f"{data_root}/odd"
     ok, why = compare(job(spark, d, f"{scratch}/out", files_per_batch=1), sql, d)
     assert ok, why
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_scored_table_matches_sql(spark, data_root, scratch, folder):
+    from paysentry.plans import table_jobs
+
+    d = f"{data_root}/{folder}"
+    table = table_jobs.score_payments_given_model(spark, d, out_dir=f"{scratch}/scored")
+    ok, why = compare(table, model_jobs.SCORE_PAYMENTS_GIVEN_MODEL_SQL, d)
+    assert ok, why
