@@ -91,14 +91,19 @@ def model_inputs_present(cols=config.FEATURE_ORDER) -> Column:
 # the slow, obviously-correct statement of what the vectorised scorer does.
 # A split with a missing feature or threshold is not true, so the row goes right.
 
-def isolation_scores_sql(model_id: int = 1, source: str = "payments") -> str:
-    """The tree walk of stored model ``model_id`` over the rows of ``source`` (a table or subquery)."""
+def isolation_scores_sql(model_id: int = 1, source: str = "payments", keep: tuple[str, ...] = ()) -> str:
+    """The tree walk of stored model ``model_id`` over the rows of ``source`` (a table or subquery).
+
+    ``keep`` names further source columns carried to the output after the scores.
+    """
+    kept_in = "".join(f"p.{c} AS {c}, " for c in keep)
+    kept_out = "".join(f", f.{c}" for c in keep)
     return f"""
 WITH RECURSIVE
 f AS (
   SELECT row_number() OVER (ORDER BY transaction_id, received_at, customer_id, amount_eur, transaction_hour,
                                      country, merchant_category, booked_at, reference_text) AS rid,
-         transaction_id, received_at,
+         transaction_id, received_at, {kept_in}
          CASE WHEN amount_eur > -1 THEN ln(1 + amount_eur) END AS amount_log,
          CAST(transaction_hour AS DOUBLE) AS transaction_hour,
          CASE WHEN transaction_hour IN (0, 1, 2, 3, 4, 23) THEN 1 ELSE 0 END AS is_night_transaction,
@@ -141,7 +146,7 @@ c AS (
               ELSE 2 * (ln(sample_size - 1) + 0.5772156649) - 2.0 * (sample_size - 1) / sample_size END AS c
   FROM m
 )
-SELECT f.transaction_id, f.received_at, h.h AS mean_path_length, pow(2, -h.h / c.c) AS isolation_score
+SELECT f.transaction_id, f.received_at, h.h AS mean_path_length, pow(2, -h.h / c.c) AS isolation_score{kept_out}
 FROM f LEFT JOIN h ON h.rid = f.rid CROSS JOIN c"""
 
 

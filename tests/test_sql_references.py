@@ -60,3 +60,10 @@ def test_scored_table_matches_sql(spark, data_root, scratch, folder):
     table = table_jobs.score_payments_given_model(spark, d, out_dir=f"{scratch}/scored")
     ok, why = compare(table, model_jobs.SCORE_PAYMENTS_GIVEN_MODEL_SQL, d)
     assert ok, why
+
+
+def test_stream_country_counts_match_sql(spark, data_root, scratch):
+    d = f"{data_root}/odd"
+    counts = streaming_jobs.country_counts_to(spark, d, d, f"{scratch}/out", files_per_batch=1)
+    ok, why = compare(counts, streaming_jobs.COUNTRY_FLAG_COUNTS_SQL, d)
+    assert ok, why
