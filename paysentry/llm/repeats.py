@@ -19,9 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysentry.llm.text import range_hashes, text_blocks, window_starts, word_hashes
+from paysentry.llm.text import mix, range_hashes, text_blocks, window_starts, word_hashes
 
 _PACKED = "bucket int, hashes binary, twice binary, docs binary, tags binary, counts binary, starts binary"
+_FOUND = "home int, docs array<long>, tags array<int>, counts array<int>, starts array<int>"
 _STARTS = "doc_key long, tag int, starts array<int>"
 _RESULT = "doc_id long, n_words long, n_removed long, removed array<struct<first:int,last:int>>, kept_text string"
 _NO_ID = -(2**63)
@@ -93,8 +94,46 @@ def _hash_windows(width: int, buckets: int):
     return hashed
 
 
-def _repeated_starts(table: pa.Table) -> pa.Table:
-    """Starts, by document, of the windows whose hash occurs more than once in this bucket."""
+def _regroup(order: np.ndarray, counts: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """``values``, which come in runs of ``counts``, with the runs in another order."""
+    heads = np.cumsum(counts) - counts
+    counts = counts[order]
+    return values[np.repeat(heads[order] - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())]
+
+
+def _lists(cuts: np.ndarray, values: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(values))
+
+
+def _find_repeats(homes: int):
+    def find(table: pa.Table) -> pa.Table:
+        """One row for each home of documents, so that rows don't grow with the places found."""
+        docs, tags, counts, starts = _repeated_starts(table)
+        home = mix(docs.view(np.uint64)) % np.uint64(homes)
+        order = np.argsort(home, kind="stable")
+        found, cuts = np.unique(home[order], return_index=True)
+        cuts = np.append(cuts, len(order))
+        starts = _regroup(order, counts, starts)
+        ends = np.concatenate([[0], np.cumsum(counts[order])])
+        columns = [_lists(cuts, x[order]) for x in (docs, tags, counts.astype(np.int32))]
+        return pa.table([pa.array(found.astype(np.int32)), *columns, _lists(ends[cuts], starts)], ["home", "docs", "tags", "counts", "starts"])
+
+    return find
+
+
+def _gather_starts(table: pa.Table) -> pa.Table:
+    """One row a document, with all starts that the buckets found in it."""
+    docs, tags, counts, starts = (np.concatenate([np.asarray(x.values) for x in table.column(c)]) for c in ("docs", "tags", "counts", "starts"))
+    order = np.lexsort((tags, docs))
+    docs, tags = docs[order], tags[order]
+    heads = np.flatnonzero(np.append(True, (docs[1:] != docs[:-1]) | (tags[1:] != tags[:-1])))
+    ends = np.concatenate([[0], np.cumsum(counts[order])])
+    cuts = ends[np.append(heads, len(docs))]
+    return pa.table([pa.array(docs[heads]), pa.array(tags[heads]), _lists(cuts, _regroup(order, counts.astype(np.int64), starts))], ["doc_key", "tag", "starts"])
+
+
+def _repeated_starts(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Documents, tags, numbers of starts and starts of windows whose hash repeats in this bucket."""
     rows = table.to_pylist()
     single = [np.frombuffer(r["hashes"], np.uint64) for r in rows]
     seen = np.sort(np.concatenate([*single, *(np.repeat(np.frombuffer(r["twice"], np.uint64), 2) for r in rows)]))
@@ -122,9 +161,7 @@ def _repeated_starts(table: pa.Table) -> pa.Table:
         sizes.append(size)
         values.append(start.astype(np.int32))
     join = lambda parts, kind: np.concatenate(parts) if parts else np.zeros(0, kind)
-    offsets = np.concatenate([[0], np.cumsum(join(sizes, np.int64))]).astype(np.int32)
-    starts = pa.ListArray.from_arrays(pa.array(offsets), pa.array(join(values, np.int32)))
-    return pa.table({"doc_key": join(ids, np.int64), "tag": join(tags, np.int32), "starts": starts})
+    return join(ids, np.int64), join(tags, np.int32), join(sizes, np.int64), join(values, np.int32)
 
 
 def _cut(width: int):
@@ -183,9 +220,9 @@ def remove_repeated_passages(docs: DataFrame, width: int = 35) -> DataFrame:
         .select("doc_key", "tag", "text")
         .mapInArrow(_hash_windows(width, buckets), _PACKED)
         .groupBy("bucket")
-        .applyInArrow(_repeated_starts, _STARTS)
-        .groupBy("doc_key", "tag")
-        .agg(F.flatten(F.collect_list("starts")).alias("starts"))
+        .applyInArrow(_find_repeats(buckets), _FOUND)
+        .groupBy("home")
+        .applyInArrow(_gather_starts, _STARTS)
     )
     return (
         keyed.join(starts.hint("shuffle_hash"), ["doc_key", "tag"], "left")
