@@ -31,17 +31,18 @@ _TITLES = "Mr|Mrs|Ms|Dr|Herr|Frau|Monsieur|Madame|Señor|Señora|Господи
 _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 
-#: Java patterns by kind, tried in this order at each place. Every one starts at a word
-#: boundary and has bounded repeats, so a scan takes time in proportion to the text.
+#: Java patterns by kind, tried in this order at each place. Repeats are bounded, so a
+#: scan takes time in proportion to the text; each pattern first tests one character,
+#: because most places fail.
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}",
-    "ip": rf"(?<![\w.]){_OCTET}(?:\.{_OCTET}){{3}}(?![\w]|\.\d)",
-    "card": r"(?<![\w-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?![\w-])",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?![\w-])",
-    "key": r"(?<!\w)AKIA[A-Z0-9]{16}(?!\w)",
-    "secret": r"(?<=\b(?:password|token|secret|api_key) ?[=:] ?[\"']?)[A-Za-z0-9_-]{8,256}(?![\w-])",
-    "surname": rf"(?<=(?<!\p{{L}})(?:{_TITLES})\.? |(?<!\p{{L}})(?:{_GIVEN}) )(?!(?:{_GIVEN})(?!\p{{L}}))\p{{Lu}}\p{{Ll}}{{1,40}}(?!\p{{L}})",
-    "given": rf"(?<!\p{{L}})(?:{_GIVEN})(?!\p{{L}})(?= \p{{Lu}}\p{{Ll}})",
+    "ip": rf"(?=\d)(?<![\w.]){_OCTET}(?:\.{_OCTET}){{3}}(?![\w]|\.\d)",
+    "card": r"(?=\d)(?<![\w-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?![\w-])",
+    "phone": r"(?=[\d+(])(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?![\w-])",
+    "key": r"AKIA(?<!\wAKIA)[A-Z0-9]{16}(?!\w)",
+    "secret": r"(?<=[=:\"']|[=:] )(?<=\b(?:password|token|secret|api_key) ?[=:] ?[\"']?)[A-Za-z0-9_-]{8,256}(?![\w-])",
+    "surname": rf"(?=[A-ZÀ-ÞА-Я])(?<= )(?<=(?<!\p{{L}})(?:{_TITLES})\.? |(?<!\p{{L}})(?:{_GIVEN}) )(?!(?:{_GIVEN})(?!\p{{L}}))\p{{Lu}}\p{{Ll}}{{1,40}}(?!\p{{L}})",
+    "given": rf"(?=[A-ZА-Я])(?<!\p{{L}})(?:{_GIVEN})(?!\p{{L}})(?= \p{{Lu}}\p{{Ll}})",
 }
 ENTITY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
@@ -52,6 +53,23 @@ _SYLLABLES = {
 }
 
 
+def has_entity(text: Column) -> Column:
+    """Whether a text holds an entity; false for null.
+
+    A plain search rules out most texts before any of the patterns runs.
+    """
+    holds = lambda *kinds: text.rlike("|".join(f"(?:{PATTERNS[k]})" for k in kinds))
+    word = reduce(Column.__or__, (text.contains(w) for w in ("password", "token", "secret", "api_key")))
+    found = (
+        (text.rlike(r"\d[\d .()-]{5}") & holds("ip", "card", "phone"))
+        | (text.contains("@") & holds("email"))
+        | (text.contains("AKIA") & holds("key"))
+        | (word & holds("secret"))
+        | (text.rlike(r"[A-ZÀ-ÞА-Я]\p{L}{1,40}\.? [A-ZÀ-ÞА-Я]") & holds("surname", "given"))
+    )
+    return F.coalesce(found, F.lit(False))
+
+
 def _kind(value: Column) -> Column:
     """The kind of a matched string, in the patterns' order."""
     given = F.coalesce(
@@ -176,10 +194,10 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     shared_dir(docs.sparkSession)
     columns = [c for c in docs.columns if c != "n_replaced"]
     rest = F.struct(*(F.col(c) for c in columns)).alias("row")
-    has_entity = F.coalesce(F.col("text").rlike(ENTITY), F.lit(False))
-    clean = docs.filter(~has_entity).select(*columns, F.lit(0).cast("long").alias("n_replaced"))
+    personal = has_entity(F.col("text"))
+    clean = docs.filter(~personal).select(*columns, F.lit(0).cast("long").alias("n_replaced"))
     touched = (
-        docs.filter(has_entity)
+        docs.filter(personal)
         .select(rest, F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)).alias("values"))
         .withColumn("row_key", F.monotonically_increasing_id())
         .checkpoint()  # fixes the row keys
