@@ -19,9 +19,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     shared_dir(edges.sparkSession)
     a, b = F.col("a"), F.col("b")
-    links = edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).filter(a.isNotNull() & b.isNotNull())
-    loops = links.filter(a == b).select(a.alias("node"), b.alias("root")).distinct()
-    links = links.filter(a != b).distinct().checkpoint()
+    given = edges.filter(a.isNotNull() & b.isNotNull())
+    given = given.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct().checkpoint()
+    loops = given.filter(a == b).select(a.alias("node"), b.alias("root"))
+    links = given.filter(a != b)
     before = None
     while True:
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
