@@ -9,6 +9,8 @@ Ids are spread thinly (a handful of rows each), so one shuffle by id suffices.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,9 +24,13 @@ def _pick_one_per_id(df: DataFrame, latest: bool, key: str = "transaction_id") -
     return df.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
 
 
-def current_payments(payments: DataFrame) -> DataFrame:
-    """One row per transaction_id: the latest received version, all columns unchanged."""
-    return _pick_one_per_id(payments.select(*PAYMENT_COLUMNS), latest=True)
+def current_payments(payments: DataFrame, columns: Sequence[str] = PAYMENT_COLUMNS) -> DataFrame:
+    """One row per transaction_id: the latest received version, all columns unchanged.
+
+    ``columns`` may name the first columns of the table only, besides ``received_at``:
+    versions that tie on them are equal in the result, so the others need no shuffle.
+    """
+    return _pick_one_per_id(payments.select(*columns), latest=True)
 
 
 def first_received_payments(payments: DataFrame) -> DataFrame:

@@ -350,5 +350,8 @@ def load_forest(spark: SparkSession, models: DataFrame, nodes: DataFrame, model_
     if count > min(bound, MAX_MODEL_NODES):
         raise ValueError(f"model {model_id} has {count} nodes, above its bound {bound}")
     pdf = mine.drop("model_id").toPandas()
+    trees = pdf["tree_id"].nunique()
+    if trees != int(meta["n_trees"]):
+        raise ValueError(f"model {model_id} has {trees} stored trees of {meta['n_trees']}")
     forest = Forest.from_nodes(pdf, int(meta["sample_size"]), tuple(meta["feature_order"]), meta)
     return forest, meta

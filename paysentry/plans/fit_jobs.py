@@ -64,16 +64,21 @@ def fit_and_score(
     return FitResult(model, out)
 
 
+def store_model(spark: SparkSession, model, out: str) -> None:
+    """Write a fitted model as model 1 of ``out``, in the tables that the scoring jobs read."""
+    model.model_row(spark).write.mode("overwrite").parquet(f"{out}/forest_models.parquet")
+    nodes = model.nodes_frame(spark)
+    nodes.select(F.lit(1).cast("long").alias("model_id"), *nodes.columns).write.mode("overwrite").parquet(
+        f"{out}/forest_nodes.parquet"
+    )
+
+
 def fit_isolation_forest(spark: SparkSession, data_dir: str, n_trees: int = config.N_TREES, seed: int = config.SEED) -> DataFrame:
     """Fit on every payments row with complete inputs; store model and trees; return the node table."""
     rows = checkpointed(featured(tables.payments(spark, data_dir)).select(*RAW_COLUMNS, "received_at", *FEATURE_COLUMNS))
     model, _ = fit_model(rows, n_trees=n_trees, seed=seed)
     out = run_dir(spark, "forest")
-    model.model_row(spark).write.parquet(f"{out}/forest_models.parquet")
-    nodes = model.nodes_frame(spark)
-    nodes.withColumn("model_id", F.lit(1).cast("long")).select(
-        "model_id", *[c for c in nodes.columns]
-    ).write.parquet(f"{out}/forest_nodes.parquet")
+    store_model(spark, model, out)
     return spark.read.parquet(f"{out}/forest_nodes.parquet").drop("model_id")
 
 
@@ -86,9 +91,8 @@ def fit_and_score_payments(spark: SparkSession, data_dir: str, out_dir: str | No
     Returns the scored table as written.
     """
     out = out_dir or run_dir(spark, "fit_and_score")
-    result = fit_and_score(current_payments(tables.payments(spark, data_dir)))
-    result.model.model_row(spark).write.mode("overwrite").parquet(f"{out}/forest_models.parquet")
-    result.model.nodes_frame(spark).write.mode("overwrite").parquet(f"{out}/forest_nodes.parquet")
+    result = fit_and_score(current_payments(tables.payments(spark, data_dir), (*RAW_COLUMNS, "received_at")))
+    store_model(spark, result.model, out)
     result.scored.write.mode("overwrite").parquet(f"{out}/scored_payments.parquet")
     scored = spark.read.parquet(f"{out}/scored_payments.parquet")
     outputs = [
@@ -111,7 +115,7 @@ SEEDS = (1, 2, 3, 4, 5)
 
 def seed_stability_evaluation(spark: SparkSession, data_dir: str, seeds: Sequence[int] = SEEDS) -> DataFrame:
     """Refit on the current payments under each seed and report anomaly-class quality per seed."""
-    rows = checkpointed(featured(current_payments(tables.payments(spark, data_dir))).select(*RAW_COLUMNS, *FEATURE_COLUMNS))
+    rows = checkpointed(featured(current_payments(tables.payments(spark, data_dir), (*RAW_COLUMNS, "received_at"))).select(*RAW_COLUMNS, *FEATURE_COLUMNS))
 
     def evaluate(seed: int) -> DataFrame:
         model, scored = fit_model(rows, seed=seed)

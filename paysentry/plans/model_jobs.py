@@ -204,8 +204,12 @@ def approx_score_cutoff(spark: SparkSession, data_dir: str, model_id: int = 1, r
 # --- Current rows scored with a stored model -----------------------------------
 
 
+# The long reference text takes no part in scoring, so it stays out of the shuffle.
+SCORING_COLUMNS = (*RAW_COLUMNS, "booked_at", "received_at")
+
+
 def _current_scored(spark: SparkSession, data_dir: str, forest: Forest) -> DataFrame:
-    return with_isolation_scores(featured(_current(tables.payments(spark, data_dir))), forest)
+    return with_isolation_scores(featured(_current(tables.payments(spark, data_dir), SCORING_COLUMNS)), forest)
 
 
 def score_current(spark: SparkSession, data_dir: str, model_id: int = 1) -> DataFrame:
@@ -244,7 +248,7 @@ def contamination_sweep(
 def model_agreement(spark: SparkSession, data_dir: str, model_a: int = 1, model_b: int = 2) -> DataFrame:
     fa, ma = model(spark, data_dir, model_a)
     fb, mb = model(spark, data_dir, model_b)
-    rows = featured(_current(tables.payments(spark, data_dir)))
+    rows = featured(_current(tables.payments(spark, data_dir), SCORING_COLUMNS))
     rows = with_isolation_scores(rows, fa, prefix="a_")
     rows = with_isolation_scores(rows, fb, prefix="b_")
     rows = rows.withColumns(

@@ -133,7 +133,7 @@ def merge_new_keys(existing: DataFrame, batch: DataFrame, key: str = "transactio
     Existing rows are never updated, so repeating the merge with the same batch
     changes nothing.
     """
-    new = batch.select(*SCORED_COLUMNS).join(existing.select(key).distinct(), key, "left_anti")
+    new = batch.select(*SCORED_COLUMNS).join(existing.select(key), key, "left_anti")
     return existing.select(*SCORED_COLUMNS).unionByName(new.select(*SCORED_COLUMNS))
 
 
@@ -153,11 +153,11 @@ def score_payments_given_model(spark: SparkSession, data_dir: str, model_id: int
 
 
 def quarantine_invalid_payments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write quarantined rows (with reasons) and the valid rows that go on to scoring."""
+    """Write quarantined rows (with reasons) and the valid rows, as a payments table for the scoring jobs."""
     out = out_dir or run_dir(spark, "quarantine")
     payments = tables.payments(spark, data_dir)
     quality.quarantine_invalid_payments(payments).write.mode("overwrite").parquet(f"{out}/quarantine")
-    quality.valid_payments(payments).write.mode("overwrite").parquet(f"{out}/valid_payments")
+    quality.valid_payments(payments).write.mode("overwrite").parquet(f"{out}/payments.parquet")
     return spark.read.parquet(f"{out}/quarantine")
 
 
