@@ -2,12 +2,10 @@
 
 Spark's exact ``percentile`` merges one value->count map per group in a single
 task, so its memory grows with the number of distinct values. ``exact_quantiles``
-uses it only below a checked row count. Above it, the ranks are found by
-distributed selection: each pass buckets the values of the current interval into
-equal-width bins with a map-side-combined ``groupBy``, keeps the bin that holds
-the rank and narrows the interval to that bin's own min and max. Only bin counts
-(at most ``bins`` rows) reach the driver, and the last step sorts at most
-``finish_rows`` values.
+finds the ranks by distributed selection instead: each pass sorts the values of the
+open intervals into equal-width bins with a map-side-combined ``groupBy`` and narrows
+every interval to the bins that hold its ranks. All ranks share the same passes, and
+only bin counts reach the driver.
 
 Positions follow linear interpolation at p = q (n - 1) over the sorted values.
 """
@@ -15,98 +13,64 @@ Positions follow linear interpolation at p = q (n - 1) over the sorted values.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest input for which one exact ``percentile`` aggregate is used.
-EXACT_PERCENTILE_MAX_ROWS = 2_000_000
-
 
 def exact_quantiles(
-    df: DataFrame,
-    column: str,
-    qs: Sequence[float],
-    max_rows_single_pass: int = EXACT_PERCENTILE_MAX_ROWS,
-    bins: int = 4096,
-    finish_rows: int = 50_000,
-    known_count: int | None = None,
+    df: DataFrame, column: str, qs: Sequence[float], bins: int = 2048
 ) -> tuple[int, list[float | None]]:
     """Return (n, [quantile for q in qs]) over the non-null values of ``column``.
 
-    ``known_count`` is the number of non-null values when the caller already
-    knows it; it saves one pass.
+    Values must be finite. Each pass reads ``column`` again, so hand over a stored
+    table when the column is costly to compute.
     """
     values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
-    n = values.count() if known_count is None else known_count
+    n, lo, hi = values.agg(F.count("v"), F.min("v"), F.max("v")).first()
     if n == 0:
         return 0, [None for _ in qs]
-    if n <= max_rows_single_pass:
-        row = values.agg(F.percentile("v", [float(q) for q in qs]).alias("p")).first()
-        return n, [float(x) for x in row["p"]]
-    values = values.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        wanted = set()
-        for q in qs:
-            p = q * (n - 1)
-            lo = math.floor(p)
-            wanted.add(lo)
-            wanted.add(min(lo + 1, n - 1))
-        found = select_ranks(values, "v", sorted(wanted), bins=bins, finish_rows=finish_rows)
-    finally:
-        values.unpersist()
-    out = []
-    for q in qs:
-        p = q * (n - 1)
-        lo = math.floor(p)
-        hi = min(lo + 1, n - 1)
-        a, b = found[lo], found[hi]
-        out.append(a + (p - lo) * (b - a))
-    return n, out
-
-
-def select_ranks(
-    values: DataFrame, column: str, ranks: Sequence[int], bins: int = 4096, finish_rows: int = 50_000
-) -> dict[int, float]:
-    """The values at zero-based ascending ``ranks`` among the non-null ``column``."""
-    v = F.col(column)
-    bounds = values.agg(F.min(v).alias("lo"), F.max(v).alias("hi")).first()
-    result: dict[int, float] = {}
-    for rank in ranks:
-        lo, hi, below = bounds["lo"], bounds["hi"], 0
-        while True:
-            if lo == hi:
-                result[rank] = lo
-                break
-            inside = values.where(v.between(lo, hi))
-            bucket = F.least(
-                F.lit(bins - 1), F.floor((v - F.lit(lo)) / F.lit(hi - lo) * F.lit(bins)).cast("int")
-            )
-            counts = (
-                inside.groupBy(bucket.alias("b"))
-                .agg(F.count(F.lit(1)).alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi"))
-                .orderBy("b")
-                .collect()
-            )
-            cumulative = below
+    positions = [q * (n - 1) for q in qs]
+    pairs = [(math.floor(p), min(math.floor(p) + 1, n - 1)) for p in positions]
+    found = _select_ranks(values, lo, hi, {rank for pair in pairs for rank in pair}, bins)
+    return n, [found[a] + (p - a) * (found[b] - found[a]) for p, (a, b) in zip(positions, pairs, strict=True)]
+
+
+def _select_ranks(values: DataFrame, lo: float, hi: float, ranks: Iterable[int], bins: int) -> dict[int, float]:
+    """The values of column ``v`` at zero-based ``ranks``, given its smallest and largest value."""
+    if not math.isfinite(hi - lo):
+        raise ValueError("quantiles need finite values")
+    v = F.col("v")
+    found: dict[int, float] = {}
+    # Disjoint intervals (smallest value, largest value, number of values below) and the ranks inside.
+    intervals = {(lo, hi, 0): sorted(ranks)}
+    while intervals:
+        for lo, hi, below in [i for i in intervals if i[0] == i[1]]:
+            found |= dict.fromkeys(intervals.pop((lo, hi, below)), lo)
+        if not intervals:
+            break
+        places = [
+            F.when(v.between(lo, hi), i * bins + F.least(F.lit(bins - 1), F.floor((v - lo) / (hi - lo) * bins)))
+            for i, (lo, hi, _) in enumerate(intervals)
+        ]
+        counts = (
+            values.groupBy(F.coalesce(*places).alias("bin"))
+            .agg(F.count("v").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
+            .where("bin is not null")
+            .orderBy("bin")
+            .collect()
+        )
+        narrower: dict[tuple[float, float, int], list[int]] = {}
+        for i, ((_, _, below), wanted) in enumerate(intervals.items()):
             for row in counts:
-                if cumulative + row["n"] > rank:
-                    lo, hi, below = row["lo"], row["hi"], cumulative
-                    size = row["n"]
-                    break
-                cumulative += row["n"]
-            if lo == hi:
-                result[rank] = lo
-                break
-            if size <= finish_rows:
-                ordered = (
-                    values.where(v.between(lo, hi)).select(v).orderBy(v).limit(rank - below + 1).collect()
-                )
-                result[rank] = ordered[-1][0]
-                break
-    return result
+                if row["bin"] // bins != i:
+                    continue
+                if inside := [rank for rank in wanted if below <= rank < below + row["n"]]:
+                    narrower[row["lo"], row["hi"], below] = inside
+                below += row["n"]
+        intervals = narrower
+    return found
 
 
 def approx_quantile(df: DataFrame, column: str, q: float, rank_error: float = 0.001):

@@ -1,14 +1,11 @@
 """Isolation forest (Liu, Ting and Zhou, ICDM 2008) fitted and applied with Spark.
 
 Fit
-    1. Every training row gets a 64-bit hash of the seed and its stored values.
-       The rows with the ``n_trees * psi`` smallest hashes form the sample pool.
-       A hash-threshold filter runs first, so the bounded top-k that follows only
-       sees about one pool's worth of rows, whatever the table size.
-    2. The pool is sent to a few tree blocks (``groupBy(block).applyInPandas``).
-       Each tree draws its ``psi`` rows from the pool by a per-tree hash and grows
-       in NumPy with a generator seeded by (seed, tree), so the same seed gives the
-       same forest for any partitioning.
+    1. Every tree draws from all training rows: a row is a candidate when the hash
+       of seed, row and tree lies under a threshold that leaves about ``2 * psi`` rows.
+    2. Each tree gets its own candidates only (``groupBy(tree).applyInPandas``), keeps
+       the ``psi`` with the smallest hashes and grows in NumPy with a generator seeded
+       by (seed, tree), so the same seed gives the same forest for any partitioning.
     3. The model keeps its node table and the contamination cut-off: the
        interpolated (1 - contamination) quantile of the training rows' scores.
 
@@ -199,30 +196,6 @@ def _grow_tree(x: np.ndarray, max_depth: int, rng: np.random.Generator) -> list[
     return out
 
 
-def _mix64(v: np.ndarray) -> np.ndarray:
-    """SplitMix64 finaliser: a fixed, well-spread 64-bit mix."""
-    with np.errstate(over="ignore"):
-        z = v.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
-        z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-        z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-        return z ^ (z >> np.uint64(31))
-
-
-def _grow_block(pool: pd.DataFrame, trees: list[int], psi: int, max_depth: int, seed: int, features) -> pd.DataFrame:
-    pool = pool.sort_values(["_h0", *features], kind="mergesort").reset_index(drop=True)
-    x = pool[list(features)].to_numpy(dtype=np.float64)
-    base = pool["_h0"].to_numpy().astype(np.int64).view(np.uint64)
-    rows = []
-    for t in trees:
-        with np.errstate(over="ignore"):
-            key = _mix64(base ^ _mix64(np.array([seed * 1_000_003 + t], dtype=np.int64).view(np.uint64)))
-        take = np.sort(np.argsort(key, kind="stable")[:psi])
-        rng = np.random.default_rng([int(seed) & 0xFFFFFFFF, int(t)])
-        for node, depth, f, thr, size, leaf in _grow_tree(x[take], max_depth, rng):
-            rows.append((t, node, depth, features[f] if f >= 0 else None, thr, size, leaf))
-    return pd.DataFrame(rows, columns=[f.name for f in TREE_NODES.fields])
-
-
 @dataclass
 class IsolationForestModel:
     """A fitted forest: its node table, its dense arrays and its score cut-off."""
@@ -261,7 +234,8 @@ class IsolationForest:
     """Estimator: ``IsolationForest(...).fit(rows)`` -> :class:`IsolationForestModel`.
 
     ``rows`` must carry the five model inputs; rows with any NULL input are left
-    out of fitting.
+    out of fitting. Rows that agree in every column are drawn together; give them
+    a column that tells them apart if there are many.
     """
 
     def __init__(
@@ -271,14 +245,12 @@ class IsolationForest:
         contamination: float = config.CONTAMINATION,
         seed: int = config.SEED,
         feature_order=config.FEATURE_ORDER,
-        tree_blocks: int | None = None,
     ):
         self.n_trees = int(n_trees)
         self.max_samples = int(max_samples)
         self.contamination = float(contamination)
         self.seed = int(seed)
         self.feature_order = tuple(feature_order)
-        self.tree_blocks = tree_blocks
 
     def training_rows(self, rows: DataFrame) -> DataFrame:
         cond = F.lit(True)
@@ -286,51 +258,50 @@ class IsolationForest:
             cond = cond & F.col(c).isNotNull()
         return rows.where(cond)
 
-    def sample_pool(self, train: DataFrame, n: int, psi: int) -> DataFrame:
-        """The ``n_trees * psi`` training rows with the smallest seeded hash (all rows if fewer)."""
-        feats = [F.col(c).cast("double").alias(c) for c in self.feature_order]
-        # _h0: the row's seeded hash; _k: its low 53 bits, uniform on [0, 2^53).
-        hashed = train.select(
-            F.xxhash64(F.lit(self.seed), *[F.col(c) for c in train.columns]).alias("_h0"), *feats
-        ).withColumn("_k", F.pmod(F.col("_h0"), F.lit(1 << 53)))
-        pool_size = self.n_trees * psi
-        if n <= pool_size:
-            return hashed.drop("_k")
-        # Keep a margin of ten standard deviations above the pool size, then take the exact top-k.
-        fraction = min(1.0, (pool_size + 10 * math.sqrt(pool_size) + 100) / n)
-        candidates = hashed.where(F.col("_k") < F.lit(int(fraction * (1 << 53))))
-        order = [F.col("_k"), F.col("_h0"), *[F.col(c) for c in self.feature_order]]
-        return candidates.orderBy(*order).limit(pool_size).drop("_k")
+    def tree_samples(self, train: DataFrame, n: int, psi: int) -> DataFrame:
+        """For every tree, slightly more than ``psi`` of the ``n`` training rows.
+
+        A row is drawn for a tree when their common hash lies under a threshold, so
+        trees draw independently, each from all rows. The threshold leaves a margin of
+        ten standard deviations; ``fit`` takes the ``psi`` rows with the smallest ``_key``.
+        """
+        share = min(1.0, (psi + 10 * math.sqrt(psi) + 100) / n)
+        below = F.lit(int(share * (1 << 31)))
+        trees = F.filter(
+            F.sequence(F.lit(0), F.lit(self.n_trees - 1)),
+            lambda tree: F.pmod(F.xxhash64("_row", tree), F.lit(1 << 31)) < below,
+        )
+        return train.select(
+            F.xxhash64(F.lit(self.seed), *train.columns).alias("_row"),
+            *[F.col(c).cast("double").alias(c) for c in self.feature_order],
+        ).select(F.explode(trees).alias("_tree"), "*").withColumn("_key", F.xxhash64("_row", "_tree")).drop("_row")
 
     def fit(self, rows: DataFrame, training_count: int | None = None) -> IsolationForestModel:
-        spark = rows.sparkSession
         train = self.training_rows(rows)
         n = training_count if training_count is not None else train.count()
         if n == 0:
             raise ValueError("no training rows: every row has a missing model input")
         psi = min(self.max_samples, n)
         max_depth = int(math.ceil(math.log2(psi))) if psi > 1 else 0
-        pool = self.sample_pool(train, n, psi)
-        blocks = self.tree_blocks or max(1, min(self.n_trees, spark.sparkContext.defaultParallelism))
-        features = self.feature_order
-        seed, n_trees = self.seed, self.n_trees
-
-        def grow(block: pd.DataFrame) -> pd.DataFrame:
-            b = int(block["_block"].iloc[0])
-            trees = [t for t in range(n_trees) if t % blocks == b]
-            return _grow_block(block.drop(columns="_block"), trees, psi, max_depth, seed, features)
-
-        nodes_df = (
-            pool.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-            .groupBy("_block")
-            .applyInPandas(grow, TREE_NODES)
-        )
+        features, seed, n_trees = list(self.feature_order), self.seed, self.n_trees
+
+        def grow(sample: pd.DataFrame) -> pd.DataFrame:
+            tree = int(sample["_tree"].iloc[0])
+            x = sample.sort_values(["_key", *features])[features].to_numpy(dtype=np.float64)[:psi]
+            rng = np.random.default_rng([int(seed) & 0xFFFFFFFF, tree])
+            rows = [
+                (tree, node, depth, features[f] if f >= 0 else None, threshold, size, leaf)
+                for node, depth, f, threshold, size, leaf in _grow_tree(x, max_depth, rng)
+            ]
+            return pd.DataFrame(rows, columns=TREE_NODES.names)
+
+        nodes_df = self.tree_samples(train, n, psi).groupBy("_tree").applyInPandas(grow, TREE_NODES)
         limit = n_trees * (2 ** (max_depth + 1) - 1)
         nodes = nodes_df.toPandas()
         if len(nodes) > min(limit, MAX_MODEL_NODES):
             raise ValueError(f"forest has {len(nodes)} nodes, above the bound {limit}")
         nodes = nodes.sort_values(["tree_id", "node_id"]).reset_index(drop=True)
-        forest = Forest.from_nodes(nodes, psi, features, {"seed": seed})
+        forest = Forest.from_nodes(nodes, psi, self.feature_order, {"seed": seed})
         return IsolationForestModel(forest, nodes, n_trees, psi, max_depth, self.contamination, None, seed, n)
 
 

@@ -152,27 +152,40 @@ def constraint_violations(scored: DataFrame) -> DataFrame:
 def raw_quality_counts(payments: DataFrame) -> DataFrame:
     """One row of raw-feed quality counts: rows, distinct ids, exact repeats, missing and invalid values.
 
-    The feed is first grouped by whole row (map-side combined, so a row repeated
-    many times costs one group); every other count is then a weighted sum over
-    the distinct rows.
+    Rows are grouped by id, a 128-bit hash of all their values and the rules they
+    break, so the shuffle carries no text. Every count is a weighted sum over the groups.
     """
-    distinct_rows = payments.select(*PAYMENT_COLUMNS).groupBy(*PAYMENT_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    rules = {
+        "missing_transaction_id": _blank("transaction_id"),
+        "missing_customer_id": _blank("customer_id"),
+        "missing_amount_eur": F.col("amount_eur").isNull(),
+        "missing_transaction_hour": F.col("transaction_hour").isNull(),
+        "missing_country": _blank("country"),
+        "missing_merchant_category": _blank("merchant_category"),
+        "invalid_amounts": _invalid_amount(),
+        "invalid_hours": _invalid_hour(),
+    }
+    # Hashes pass over NULLs, so where they stand is hashed too.
+    values = [*PAYMENT_COLUMNS, *[F.col(c).isNull() for c in PAYMENT_COLUMNS]]
+    broken = sum((F.when(rule, 1 << i).otherwise(0) for i, rule in enumerate(rules.values())), F.lit(0))
+    groups = payments.groupBy(
+        "transaction_id",
+        F.xxhash64(*values).alias("_first"),
+        F.xxhash64(F.lit(1), *values).alias("_second"),
+        broken.alias("_broken"),
+    ).agg(F.count(F.lit(1)).alias("_n"))
 
-    def weighted(cond: Column) -> Column:
-        return F.coalesce(F.sum(F.when(cond, F.col("_n")).otherwise(0)), F.lit(0)).cast("long")
+    def total(value: Column) -> Column:
+        return F.coalesce(F.sum(value), F.lit(0)).cast("long")
 
-    return distinct_rows.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("total_rows"),
+    return groups.agg(
+        total(F.col("_n")).alias("total_rows"),
         F.count_distinct("transaction_id").alias("distinct_ids"),
-        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("exact_repeat_rows"),
-        weighted(_blank("transaction_id")).alias("missing_transaction_id"),
-        weighted(_blank("customer_id")).alias("missing_customer_id"),
-        weighted(F.col("amount_eur").isNull()).alias("missing_amount_eur"),
-        weighted(F.col("transaction_hour").isNull()).alias("missing_transaction_hour"),
-        weighted(_blank("country")).alias("missing_country"),
-        weighted(_blank("merchant_category")).alias("missing_merchant_category"),
-        weighted(_invalid_amount()).alias("invalid_amounts"),
-        weighted(_invalid_hour()).alias("invalid_hours"),
+        total(F.col("_n") - 1).alias("exact_repeat_rows"),
+        *[
+            total(F.when(F.col("_broken").bitwiseAND(1 << i) != 0, F.col("_n"))).alias(name)
+            for i, name in enumerate(rules)
+        ],
     )
 
 
@@ -224,16 +237,6 @@ DQ_OVERVIEW_SQL = """
 SELECT count(*)::BIGINT AS total_transactions, count(DISTINCT customer_id)::BIGINT AS unique_customers
 FROM scored_payments"""
 
-DQ_MISSING_VALUES_SQL = """
-SELECT sum(CASE WHEN transaction_id IS NULL OR transaction_id = '' THEN 1 ELSE 0 END)::BIGINT AS missing_transaction_id,
-       sum(CASE WHEN customer_id IS NULL OR customer_id = '' THEN 1 ELSE 0 END)::BIGINT AS missing_customer_id,
-       sum(CASE WHEN amount_eur IS NULL THEN 1 ELSE 0 END)::BIGINT AS missing_amount_eur,
-       sum(CASE WHEN transaction_hour IS NULL THEN 1 ELSE 0 END)::BIGINT AS missing_transaction_hour,
-       sum(CASE WHEN country IS NULL OR country = '' THEN 1 ELSE 0 END)::BIGINT AS missing_country,
-       sum(CASE WHEN merchant_category IS NULL OR merchant_category = '' THEN 1 ELSE 0 END)::BIGINT
-         AS missing_merchant_category
-FROM scored_payments"""
-
 DQ_DUPLICATE_IDS_SQL = """
 SELECT transaction_id, count(*)::BIGINT AS duplicate_count
 FROM scored_payments GROUP BY transaction_id HAVING count(*) > 1"""
@@ -264,14 +267,6 @@ SELECT transaction_id, customer_id, amount_eur, country, merchant_category, anom
 FROM scored_payments
 WHERE is_model_anomaly = 1 AND (explanation IS NULL OR explanation = '')"""
 
-DQ_INCONSISTENT_EXPLANATIONS_SQL = """
-SELECT transaction_id, is_night_transaction, is_foreign_country, is_unusual_category, explanation
-FROM scored_payments
-WHERE is_model_anomaly = 1 AND explanation IS NOT NULL AND explanation <> ''
-  AND ((is_night_transaction = 1 AND explanation NOT ILIKE '%uncommon hour%')
-    OR (is_foreign_country = 1 AND explanation NOT ILIKE '%foreign country%')
-    OR (is_unusual_category = 1 AND explanation NOT ILIKE '%unusual merchant category%'))"""
-
 CONSTRAINT_VIOLATIONS_SQL = " UNION ALL ".join(
     ["SELECT 'primary_key:transaction_id' AS constraint_name, "
      "(count(*) - count(DISTINCT transaction_id))::BIGINT "

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paysentry import config
@@ -33,18 +33,20 @@ def fit_model(
     max_samples: int = config.MAX_SAMPLE_SIZE,
     contamination: float = config.CONTAMINATION,
     seed: int = config.SEED,
+    keep: Sequence[str] | None = None,
 ) -> tuple[IsolationForestModel, DataFrame]:
     """Fit on the featured ``rows`` (NULL inputs left out) and store the cut-off in the model.
 
     Returns the model and ``rows`` with isolation scores, checkpointed once so
-    the cut-off and every later use read the same scores.
+    the cut-off and every later use read the same scores. ``keep`` names the
+    columns of ``rows`` to store beside the score; by default all of them.
     """
     estimator = IsolationForest(n_trees, max_samples, contamination, seed)
     n_train = rows.where(model_inputs_present()).count()
     model = estimator.fit(rows, training_count=n_train)
-    scored = checkpointed(with_isolation_scores(rows, model.forest))
-    # Rows with a score are exactly the training rows, so their count is known.
-    _, (cut,) = exact_quantiles(scored, "isolation_score", [1.0 - contamination], known_count=n_train)
+    columns = rows.columns if keep is None else keep
+    scored = checkpointed(with_isolation_scores(rows, model.forest).select(*columns, "isolation_score"))
+    _, (cut,) = exact_quantiles(scored, "isolation_score", [1.0 - contamination])
     model.score_offset = cut
     return model, scored
 
@@ -74,9 +76,14 @@ def store_model(spark: SparkSession, model, out: str) -> None:
 
 
 def fit_isolation_forest(spark: SparkSession, data_dir: str, n_trees: int = config.N_TREES, seed: int = config.SEED) -> DataFrame:
-    """Fit on every payments row with complete inputs; store model and trees; return the node table."""
-    rows = checkpointed(featured(tables.payments(spark, data_dir)).select(*RAW_COLUMNS, "received_at", *FEATURE_COLUMNS))
-    model, _ = fit_model(rows, n_trees=n_trees, seed=seed)
+    """Fit on every payments row with complete inputs; store model and trees; return the node table.
+
+    Copies of a row are numbered, so that trees draw them independently.
+    """
+    feed = tables.payments(spark, data_dir).select(*RAW_COLUMNS, "received_at")
+    copies = Window.partitionBy(*feed.columns).orderBy("transaction_id")
+    rows = featured(feed.withColumn("copy", F.row_number().over(copies)))
+    model, _ = fit_model(checkpointed(rows), n_trees=n_trees, seed=seed, keep=())
     out = run_dir(spark, "forest")
     store_model(spark, model, out)
     return spark.read.parquet(f"{out}/forest_nodes.parquet").drop("model_id")
@@ -86,8 +93,8 @@ def fit_and_score_payments(spark: SparkSession, data_dir: str, out_dir: str | No
     """The end-to-end run on the current payments: fit, score, explain, write, export, evaluate.
 
     Writes under ``out_dir`` (a fresh folder in the shared folder by default): the
-    model and its trees, the scored table, the scored CSV export (highest score
-    first), the top-anomaly CSV, the run summary and the classification report.
+    model and its trees, the scored table, the scored CSV export (part files in
+    order, highest score first), the top-anomaly CSV, the run summary and the classification report.
     Returns the scored table as written.
     """
     out = out_dir or run_dir(spark, "fit_and_score")
@@ -96,7 +103,7 @@ def fit_and_score_payments(spark: SparkSession, data_dir: str, out_dir: str | No
     result.scored.write.mode("overwrite").parquet(f"{out}/scored_payments.parquet")
     scored = spark.read.parquet(f"{out}/scored_payments.parquet")
     outputs = [
-        lambda: csv_io.export_scored_csv(scored, f"{out}/scored_payments_csv"),
+        lambda: csv_io.export_scored_csv(scored, f"{out}/scored_payments_csv", single_file=False),
         lambda: csv_io.write_csv(analysis.top_anomalies(scored), f"{out}/top_anomalies_csv"),
         lambda: analysis.run_summary(scored).write.mode("overwrite").parquet(f"{out}/run_summary.parquet"),
         lambda: evaluation.classification_metrics(scored).write.mode("overwrite").parquet(
@@ -118,7 +125,7 @@ def seed_stability_evaluation(spark: SparkSession, data_dir: str, seeds: Sequenc
     rows = checkpointed(featured(current_payments(tables.payments(spark, data_dir), (*RAW_COLUMNS, "received_at"))).select(*RAW_COLUMNS, *FEATURE_COLUMNS))
 
     def evaluate(seed: int) -> DataFrame:
-        model, scored = fit_model(rows, seed=seed)
+        model, scored = fit_model(rows, seed=seed, keep=["is_synthetic_anomaly"])
         labelled = with_labels(scored, model.score_offset)
         q = evaluation.anomaly_quality(labelled).select(
             F.lit(int(seed)).cast("long").alias("seed"), "flagged_rows", "precision", "recall", "f1_score"

@@ -24,6 +24,7 @@ from paysentry.operators.scoring import (
     cutoff_ctes,
     featured,
     isolation_scores_sql,
+    model_inputs_present,
     scored_table,
     with_isolation_scores,
     with_labels,
@@ -189,9 +190,8 @@ def contamination_cutoff(spark: SparkSession, data_dir: str, model_id: int = 1,
 
 def approx_score_cutoff(spark: SparkSession, data_dir: str, model_id: int = 1, rank_error: float = 0.001) -> DataFrame:
     forest, meta = model(spark, data_dir, model_id)
-    scores = checkpointed(
-        _scored_payments_rows(spark, data_dir, forest).select("isolation_score").where(F.col("isolation_score").isNotNull())
-    )
+    complete = featured(tables.payments(spark, data_dir)).where(model_inputs_present())
+    scores = checkpointed(with_isolation_scores(complete, forest).select("isolation_score"))
     n, est = approx_quantile(scores, "isolation_score", 1.0 - float(meta["contamination"]), rank_error)
     flagged = scores.where(F.col("isolation_score") > F.lit(est)).count() if est is not None else 0
     return one_row(
@@ -236,11 +236,8 @@ def contamination_sweep(
     spark: SparkSession, data_dir: str, model_id: int = 1, contaminations: Sequence[float] = SWEEP_CONTAMINATIONS
 ) -> DataFrame:
     forest, _ = model(spark, data_dir, model_id)
-    rows = checkpointed(
-        _current_scored(spark, data_dir, forest)
-        .select("isolation_score", "is_synthetic_anomaly")
-        .where(F.col("isolation_score").isNotNull())
-    )
+    complete = featured(_current(tables.payments(spark, data_dir), SCORING_COLUMNS)).where(model_inputs_present())
+    rows = checkpointed(with_isolation_scores(complete, forest).select("isolation_score", "is_synthetic_anomaly"))
     _, cuts = cut_off_of(rows, contaminations)
     return evaluation.sweep_quality(rows, list(zip(contaminations, cuts)))
 

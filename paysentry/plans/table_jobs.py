@@ -7,9 +7,10 @@ job's own dataset.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from paysentry.operators.dedup import current_payments
 from paysentry.functions.explain import explanation
 from paysentry.functions.quantile import grouped_exact_quantile
 from paysentry.operators.scoring import featured, with_isolation_scores, with_labels
-from paysentry.plans.model_jobs import model, score_current
+from paysentry.plans.model_jobs import SCORING_COLUMNS, model, score_current
 from paysentry.schema import SCORED, SCORED_COLUMNS
 from paysentry.session import run_dir
 from paysentry.sources import csv_io, tables
@@ -87,33 +88,28 @@ def export_top_anomalies(spark: SparkSession, data_dir: str, out_dir: str | None
 _SUITE_SCHEMA = StructType([StructField("name", StringType()), StructField("result_rows", LongType())])
 
 
-# Results whose row order is part of the result; they are written as one ordered file.
-ORDERED_RESULTS = frozenset(
-    {"dq_invalid_amounts", "dq_category_rate", "dq_country_rate"} | set(reports.REPORTS)
-)
+# Short results in a set order, written as one file. Others may grow with the table and
+# become part files, which follow the result's order if it has one.
+SINGLE_FILE_RESULTS = frozenset({"dq_category_rate", "dq_country_rate"} | set(reports.REPORTS))
 
 
 def run_suite(scored: DataFrame, suite: dict, out_dir: str, name_column: str, parallel_jobs: int = 4) -> DataFrame:
-    """Run every job of ``suite`` over one persisted input; write each result as its own CSV dataset.
+    """Run every job of ``suite`` over ``scored``; write each result as its own CSV dataset.
 
-    Each result keeps its column order; ordered results are written as one file
-    in their row order, the others in parallel as part files. Empty results are
-    written too. Returns (name, result_rows).
+    Each job scans only the columns it needs, so ``scored`` should be a stored table.
+    Results keep their column order, and empty ones are written too. Returns
+    (name, result_rows).
     """
     spark = scored.sparkSession
-    shared = scored.persist(StorageLevel.MEMORY_AND_DISK)
 
     def run(name: str) -> tuple[str, int]:
         path = f"{out_dir}/{name}"
-        csv_io.write_csv(suite[name](shared), path, single_file=name in ORDERED_RESULTS)
+        csv_io.write_csv(suite[name](scored), path, single_file=name in SINGLE_FILE_RESULTS)
         return name, spark.read.option("header", True).csv(path).count()
 
-    try:
-        # Independent results run as concurrent Spark jobs; each is already parallel.
-        with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
-            counts = list(pool.map(run, list(suite)))
-    finally:
-        shared.unpersist()
+    # Independent results run as concurrent Spark jobs; each is already parallel.
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        counts = list(pool.map(run, list(suite)))
     return spark.createDataFrame(counts, _SUITE_SCHEMA).withColumnRenamed("name", name_column)
 
 
@@ -133,16 +129,27 @@ def merge_new_keys(existing: DataFrame, batch: DataFrame, key: str = "transactio
     Existing rows are never updated, so repeating the merge with the same batch
     changes nothing.
     """
-    new = batch.select(*SCORED_COLUMNS).join(existing.select(key), key, "left_anti")
-    return existing.select(*SCORED_COLUMNS).unionByName(new.select(*SCORED_COLUMNS))
+    return existing.select(*SCORED_COLUMNS).unionByName(new_keys(existing, batch, key))
+
+
+def new_keys(existing: DataFrame, batch: DataFrame, key: str = "transaction_id") -> DataFrame:
+    """Scored rows of ``batch`` whose key does not occur in ``existing``."""
+    return batch.select(*SCORED_COLUMNS).join(existing.select(key), key, "left_anti").select(*SCORED_COLUMNS)
 
 
 def append_scored_batch(spark: SparkSession, data_dir: str, model_id: int = 1, out_dir: str | None = None) -> DataFrame:
-    out = out_dir or run_dir(spark, "append_scored_batch")
-    batch = score_current(spark, data_dir, model_id)
-    merged = merge_new_keys(tables.scored_payments(spark, data_dir), batch)
-    merged.write.mode("overwrite").parquet(f"{out}/scored_payments")
-    return spark.read.schema(SCORED).parquet(f"{out}/scored_payments")
+    """Score the current payments and add those with new ids to the scored table.
+
+    Only new rows are written, to ``scored_payments_added`` under ``out_dir``; the
+    existing table stays as it is. Returns both together. A repeated run with the same
+    ``out_dir`` adds nothing.
+    """
+    added = f"{out_dir or run_dir(spark, 'append_scored_batch')}/scored_payments_added"
+    table = existing = tables.scored_payments(spark, data_dir).select(*SCORED_COLUMNS)
+    if _exists(spark, added):
+        table = existing.unionByName(spark.read.schema(SCORED).parquet(added))
+    new_keys(table, score_current(spark, data_dir, model_id)).write.mode("append").parquet(added)
+    return existing.unionByName(spark.read.schema(SCORED).parquet(added))
 
 
 def score_payments_given_model(spark: SparkSession, data_dir: str, model_id: int = 1, out_dir: str | None = None) -> DataFrame:
@@ -165,7 +172,6 @@ def quarantine_invalid_payments(spark: SparkSession, data_dir: str, out_dir: str
 
 STAGING = "_staged_scores"
 STAGING_DONE = "_staged_scores_done"
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def daily_partitioned_scoring(
@@ -175,6 +181,7 @@ def daily_partitioned_scoring(
     out_dir: str | None = None,
     stop_after_days: int | None = None,
     days_per_job: int = 31,
+    redo_days: Sequence[date] = (),
 ) -> DataFrame:
     """Score the current payments into a table partitioned by booking date, resumably.
 
@@ -192,17 +199,26 @@ def daily_partitioned_scoring(
        restarted run writes only the days still missing, and a run stopped
        inside a batch loses that batch's work only. ``stop_after_days`` ends
        the run early, as an interrupted run would.
+
+    ``redo_days`` names booking days to score again from the feed as it is now; their
+    partitions are replaced, finished or not. Name both days of a payment that moved
+    from one to another. A day that has lost all its payments keeps its old rows.
     """
     out = out_dir or run_dir(spark, "daily_scoring")
     staging = f"{out}/{STAGING}"
-    if not _exists(spark, f"{out}/{STAGING_DONE}"):
+    staged_before = _exists(spark, f"{out}/{STAGING_DONE}")
+    if redo_days or not staged_before:
         forest, meta = model(spark, data_dir, model_id)
-        rows = featured(current_payments(tables.payments(spark, data_dir))).withColumn(
+        rows = featured(current_payments(tables.payments(spark, data_dir), SCORING_COLUMNS)).withColumn(
             "booking_date", F.to_date("booked_at")
         )
+        if staged_before:
+            rows = rows.where(F.col("booking_date").isin(*redo_days))
         scored = with_labels(with_isolation_scores(rows, forest), meta["score_offset"])
-        scored.select(*[c for c in SCORED_COLUMNS if c != "explanation"], "booking_date").write.mode(
-            "overwrite"
+        # A day's rows go to few tasks, so the number of files does not grow with the tasks.
+        staged_rows = scored.select(*[c for c in SCORED_COLUMNS if c != "explanation"], "booking_date")
+        staged_rows.hint("rebalance", "booking_date").write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic" if staged_before else "static"
         ).partitionBy("booking_date").parquet(staging)
         spark.createDataFrame([(staging,)], "path STRING").write.mode("overwrite").parquet(f"{out}/{STAGING_DONE}")
     staged = spark.read.parquet(staging)
@@ -212,7 +228,7 @@ def daily_partitioned_scoring(
     }
     days = [r["booking_date"] for r in staged.select("booking_date").distinct().collect()]
     days.sort(key=lambda d: (d is not None, d))
-    finished = _finished_days(spark, out)
+    finished = _finished_days(spark, out) - {_day_key(d) for d in redo_days}
     todo = [d for d in days if _day_key(d) not in finished]
     if stop_after_days is not None:
         todo = todo[:stop_after_days]
@@ -255,13 +271,8 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _finished_days(spark: SparkSession, out: str) -> set[str]:
-    """Days whose partition has been committed, read from the table's file listing."""
+    """Days whose partition has been committed."""
     if not _exists(spark, f"{out}/scored"):
         return set()
-    days = set()
-    for path in spark.read.parquet(f"{out}/scored").inputFiles():
-        for part in path.split("/"):
-            if part.startswith("booking_date="):
-                value = part.split("=", 1)[1]
-                days.add("null" if value == NULL_PARTITION else value)
-    return days
+    days = spark.read.parquet(f"{out}/scored").select(F.col("booking_date").cast("date")).distinct()
+    return {_day_key(row["booking_date"]) for row in days.collect()}

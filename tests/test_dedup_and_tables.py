@@ -78,6 +78,32 @@ def test_strict_load_fails_and_lax_load_keeps_rows(spark, data_root, scratch):
     assert not os.path.exists(f"{scratch}/b/scored_payments")
 
 
+def test_append_writes_new_ids_once(spark, data_root, scratch):
+    data = f"{data_root}/sf0.001"
+    once = table_jobs.append_scored_batch(spark, data, out_dir=scratch)
+    rows = once.count()
+    existing = spark.read.parquet(f"{data}/scored_payments.parquet")
+    ids = spark.read.parquet(f"{data}/payments.parquet").select("transaction_id").distinct()
+    new = ids.join(existing, "transaction_id", "left_anti").count()
+    assert rows == existing.count() + new
+    assert table_jobs.append_scored_batch(spark, data, out_dir=scratch).count() == rows
+
+
+def test_a_corrected_day_replaces_its_partition(spark, data_root, scratch):
+    payments = spark.read.parquet(f"{data_root}/sf0.001/payments.parquet")
+    for table in ("forest_models", "forest_nodes"):
+        spark.read.parquet(f"{data_root}/sf0.001/{table}.parquet").write.parquet(f"{scratch}/new/{table}.parquet")
+    day = dt.date(2026, 2, 3)
+    fixed = F.when(F.to_date("booked_at") == day, F.lit(12.5)).otherwise(F.col("amount_eur"))
+    payments.withColumn("amount_eur", fixed).write.parquet(f"{scratch}/new/payments.parquet")
+    before = table_jobs.daily_partitioned_scoring(spark, f"{data_root}/sf0.001", out_dir=f"{scratch}/days")
+    others = before.where(F.col("booking_date") != day).count()
+    after = table_jobs.daily_partitioned_scoring(spark, f"{scratch}/new", out_dir=f"{scratch}/days", redo_days=[day])
+    redone = after.where(F.col("booking_date") == day)
+    assert [r.amount_eur for r in redone.select("amount_eur").distinct().collect()] == [12.5]
+    assert after.where(F.col("booking_date") != day).count() == others
+
+
 def test_merge_new_keys_is_idempotent(spark, data_root):
     existing = tables.scored_payments(spark, f"{data_root}/sf0.001")
     batch = existing.limit(5).withColumn("transaction_id", F.concat(F.lit("NEW_"), "transaction_id"))

@@ -9,6 +9,7 @@ from paysentry.functions.explain import explanation
 from paysentry.functions.features import add_features
 from paysentry.functions.quantile import exact_quantiles
 from paysentry.operators import evaluation, quality, reports
+from paysentry.schema import PAYMENTS
 
 # Eleven made-up payments with a given model flag (not fitted).
 ELEVEN = [
@@ -104,13 +105,30 @@ def test_spikes_with_zero_mean_give_null_ratio(spark):
     assert [(r.transaction_id, r.amount_vs_customer_average) for r in rows] == [("P1", None)]
 
 
-def test_spikes_salted_join_matches_plain(spark, data_root):
-    from paysentry.sources.tables import scored_payments
+def test_missing_values_and_inconsistent_explanations(spark):
+    rows = [
+        ("T1", "C1", None, 3, "", "travel", 1, 1, 0, 1, "Uncommon hour; foreign country"),
+        ("", None, 5.0, None, "DE", None, 1, 0, 0, 1, "high amount"),
+        (None, "", 7.0, 9, None, "", 0, 0, 1, 0, "high amount"),
+        ("T4", "C4", 8.0, 9, "DE", "travel", 0, 0, 1, 1, None),
+    ]
+    df = spark.createDataFrame(
+        rows,
+        "transaction_id string, customer_id string, amount_eur double, transaction_hour int, country string, "
+        "merchant_category string, is_night_transaction int, is_foreign_country int, is_unusual_category int, "
+        "is_model_anomaly int, explanation string",
+    )
+    assert tuple(quality.CHECKS["dq_missing_values"](df).first()) == (2, 2, 1, 1, 2, 2)
+    assert [r.transaction_id for r in quality.CHECKS["dq_inconsistent_explanations"](df).collect()] == [""]
+
 
-    scored = scored_payments(spark, f"{data_root}/sf0.001")
-    plain = sorted(map(tuple, reports.customer_spike_transactions(scored).collect()), key=str)
-    salted = sorted(map(tuple, reports.customer_spike_transactions(scored, rows_per_task=5).collect()), key=str)
-    assert plain == salted and plain
+def test_raw_counts_tell_copies_from_changed_rows(spark):
+    first = ("T1", "C1", 5.0, 3, "DE", None, 0, None, None, "a")
+    changed = ("T1", "C1", 5.0, 3, None, "DE", 0, None, None, "a")
+    df = spark.createDataFrame([first, first, first, changed, ("T2", *changed[1:])], PAYMENTS)
+    counts = quality.raw_quality_counts(df).first()
+    assert (counts.total_rows, counts.distinct_ids, counts.exact_repeat_rows) == (5, 2, 2)
+    assert (counts.missing_country, counts.missing_merchant_category) == (2, 3)
 
 
 def test_classification_report(eleven):

@@ -23,13 +23,13 @@ def test_money_and_rates(spark):
     assert tuple(row) == (640.94, 33.33, 4.9)
 
 
-@pytest.mark.parametrize("single_pass_limit", [10**9, 0])
-def test_exact_quantiles_match_numpy(spark, single_pass_limit):
+@pytest.mark.parametrize("bins", [2, 16, 2048])
+def test_exact_quantiles_match_numpy(spark, bins):
     rng = np.random.default_rng(7)
     values = np.concatenate([rng.lognormal(3, 1, 3000).round(2), np.full(500, 12.5), [-3.0, 1e5]])
     df = spark.createDataFrame([(float(v),) for v in values] + [(None,)], "x double")
     qs = [0.0, 0.03, 0.5, 0.97, 1.0]
-    n, got = exact_quantiles(df, "x", qs, max_rows_single_pass=single_pass_limit, bins=16, finish_rows=50)
+    n, got = exact_quantiles(df, "x", qs, bins=bins)
     assert n == len(values)
     assert got == pytest.approx(list(np.quantile(values, qs)), rel=1e-12)
 
