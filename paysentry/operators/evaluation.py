@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysentry import config
+from paysentry.functions.ranks import with_running_totals
 
 
 def confusion_counts(df: DataFrame, pred: str = "is_model_anomaly", truth: str = "is_synthetic_anomaly") -> DataFrame:
@@ -146,6 +147,23 @@ def sweep_quality(scores: DataFrame, cutoffs: Sequence[tuple[float, float | None
     return out.select("contamination", "cut_off", "flagged_rows", "true_positives", "precision", "recall", "f1_score")
 
 
+def ranking_quality(scores: DataFrame, score: str = "isolation_score", truth: str = "is_synthetic_anomaly") -> DataFrame:
+    """One row: the share of labelled and unlabelled pairs that the score puts in the right order.
+
+    Ties count half (the area under the ROC curve); NULL when a class has no scored row.
+    Scores lie in 0 to 1. Pairs are counted from running totals, never formed.
+    """
+    points = (
+        scores.where(F.col(score).isNotNull())
+        .groupBy(F.col(score).alias("value"))
+        .agg(F.count_if(F.col(truth) == 1).alias("labelled"), F.count_if(F.col(truth) == 0).alias("others"))
+    )
+    below = F.col("others_upto") - F.col("others") / 2
+    ranked = with_running_totals(points, [], "value", ["labelled", "others"], slices_per_unit=4096)
+    pairs = F.max("labelled_total").cast("double") * F.max("others_total")
+    return ranked.agg(F.try_divide(F.sum(F.col("labelled") * below), pairs).alias("ranking_quality"))
+
+
 # --- Reference SQL (DuckDB) -------------------------------------------------------
 
 def confusion_counts_sql(source: str = "scored_payments") -> str:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -138,3 +139,44 @@ def seed_stability_evaluation(spark: SparkSession, data_dir: str, seeds: Sequenc
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+WALK_FORWARD_SCHEMA = (
+    "test_month DATE, training_rows BIGINT, scored_rows BIGINT, labelled_anomalies BIGINT, flagged_rows BIGINT, "
+    "precision DOUBLE, recall DOUBLE, f1_score DOUBLE, ranking_quality DOUBLE"
+)
+
+
+def walk_forward_evaluation(spark: SparkSession, data_dir: str, seed: int = config.SEED) -> DataFrame:
+    """Fit on each month of current payments, then score and evaluate the month after it.
+
+    Payments without a booking time or with a missing model input are left out. Months
+    whose preceding month has no rows are not evaluated.
+    """
+    current = featured(current_payments(tables.payments(spark, data_dir), (*RAW_COLUMNS, "booked_at", "received_at")))
+    rows = checkpointed(
+        current.where(F.col("booked_at").isNotNull() & model_inputs_present()).select(
+            *RAW_COLUMNS, *FEATURE_COLUMNS, F.trunc(F.to_date("booked_at"), "month").alias("month")
+        )
+    )
+    sizes = {r["month"]: r["count"] for r in rows.groupBy("month").count().collect()}
+
+    def month_rows(month: date) -> DataFrame:
+        return rows.where(F.col("month") == F.lit(month)).drop("month")
+
+    results = []
+    # Each fit already uses every core, so the months run one after another.
+    for month in sorted(sizes):
+        before = (month - timedelta(days=1)).replace(day=1)
+        if before not in sizes:
+            continue
+        model, _ = fit_model(month_rows(before), seed=seed, keep=())
+        scored = checkpointed(
+            with_isolation_scores(month_rows(month), model.forest).select("isolation_score", "is_synthetic_anomaly")
+        )
+        found = evaluation.anomaly_quality(with_labels(scored, model.score_offset)).first()
+        labelled = scored.where(F.col("is_synthetic_anomaly") == 1).count()
+        ranking = evaluation.ranking_quality(scored).first()["ranking_quality"]
+        quality = (found["flagged_rows"], found["precision"], found["recall"], found["f1_score"], ranking)
+        results.append((month, sizes[before], sizes[month], labelled, *quality))
+    return spark.createDataFrame(results, WALK_FORWARD_SCHEMA)

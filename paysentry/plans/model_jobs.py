@@ -16,10 +16,10 @@ from paysentry import config
 from paysentry.functions import features as fx
 from paysentry.functions.explain import explanation, explanation_sql
 from paysentry.functions.quantile import approx_quantile, exact_quantiles
-from paysentry.operators import evaluation, feed, quality
+from paysentry.operators import drift, evaluation, feed, quality
 from paysentry.operators.dedup import CURRENT_PAYMENTS_SQL
 from paysentry.operators.dedup import current_payments as _current
-from paysentry.operators.forest import Forest, load_forest
+from paysentry.operators.forest import Forest, isolation_score_column, load_forest
 from paysentry.operators.scoring import (
     cutoff_ctes,
     featured,
@@ -212,10 +212,13 @@ def _current_scored(spark: SparkSession, data_dir: str, forest: Forest) -> DataF
     return with_isolation_scores(featured(_current(tables.payments(spark, data_dir), SCORING_COLUMNS)), forest)
 
 
-def score_current(spark: SparkSession, data_dir: str, model_id: int = 1) -> DataFrame:
-    """Current rows scored with a stored model and explained: the 15-column scored table."""
+def score_current(spark: SparkSession, data_dir: str, model_id: int = 1, payments_dir: str | None = None) -> DataFrame:
+    """Current rows scored with a stored model and explained: the 15-column scored table.
+
+    ``payments_dir`` names another folder to take the payments from.
+    """
     forest, meta = model(spark, data_dir, model_id)
-    rows = checkpointed(_current_scored(spark, data_dir, forest).select(*RAW_COLUMNS, *FEATURE_COLUMNS, "isolation_score"))
+    rows = checkpointed(_current_scored(spark, payments_dir or data_dir, forest).select(*RAW_COLUMNS, *FEATURE_COLUMNS, "isolation_score"))
     _, t = amount_threshold_value(rows)
     return scored_table(with_labels(rows, meta["score_offset"]), t)
 
@@ -265,6 +268,50 @@ def classification_metrics_given_model(spark: SparkSession, data_dir: str, model
     return evaluation.classification_metrics(rows)
 
 
+# Scores this close to the cut-off count as equal to it.
+SCORE_TOLERANCE = 1e-9
+
+
+def flag_counterfactuals(spark: SparkSession, data_dir: str, model_id: int = 1) -> DataFrame:
+    """For every flagged current payment, its score with one raw column made typical at a time.
+
+    Typical are the median amount, the most frequent hour (the smallest on ties), the
+    home country and a category without special risk. ``clearing_inputs`` lists the
+    columns that would each have cleared the payment; it may be empty.
+    """
+    forest, meta = model(spark, data_dir, model_id)
+    rows = checkpointed(
+        _current_scored(spark, data_dir, forest).select("transaction_id", "amount_eur", *forest.feature_order, "isolation_score")
+    )
+    _, (amount,) = exact_quantiles(rows, "amount_eur", [0.5])
+    hours = rows.where(F.col("transaction_hour").isNotNull()).groupBy("transaction_hour").count()
+    top = hours.orderBy(F.desc("count"), "transaction_hour").first()
+    hour = top["transaction_hour"] if top else None
+    typical = {
+        "amount_eur": {"amount_log": F.log1p(F.lit(amount).cast("double"))},
+        "transaction_hour": {"transaction_hour": F.lit(hour), "is_night_transaction": F.lit(int(hour in config.NIGHT_HOURS))},
+        "country": {"is_foreign_country": F.lit(0)},
+        "merchant_category": {"is_unusual_category": F.lit(0)},
+    }
+    names = ("typical_amount_score", "typical_hour_score", "typical_country_score", "typical_category_score")
+    limit = F.lit(float(meta["score_offset"]))
+    flagged = rows.where(F.col("isolation_score") - limit > SCORE_TOLERANCE)
+    scores = [
+        isolation_score_column(spark, forest, [changed.get(c, F.col(c)).cast("double") for c in forest.feature_order])
+        for changed in typical.values()
+    ]
+    rescored = flagged.select(
+        "transaction_id", "isolation_score", *[s["isolation_score"].alias(n) for s, n in zip(scores, names, strict=True)]
+    )
+    clearing = [F.when(F.col(n) - limit <= SCORE_TOLERANCE, F.lit(c)) for c, n in zip(typical, names, strict=True)]
+    return rescored.withColumn("clearing_inputs", F.array_compact(F.array(*clearing)))
+
+
+def model_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and model input of the current payments, how far values have moved since the first month."""
+    return drift.input_drift(featured(_current(tables.payments(spark, data_dir), SCORING_COLUMNS)))
+
+
 # --- Feed views by booking day ---------------------------------------------------
 
 

@@ -168,6 +168,28 @@ def quarantine_invalid_payments(spark: SparkSession, data_dir: str, out_dir: str
     return spark.read.parquet(f"{out}/quarantine")
 
 
+def score_valid_payments(spark: SparkSession, data_dir: str, model_id: int = 1, out_dir: str | None = None) -> DataFrame:
+    """Validate the feed, set invalid rows aside with their reasons, and score the valid ones.
+
+    An id whose latest version is invalid is scored on its latest valid version. Writes
+    ``quarantine``, ``payments.parquet`` (the valid rows), ``scored_payments`` and
+    ``row_counts`` under ``out_dir``; returns the scored table.
+    """
+    out = out_dir or run_dir(spark, "score_valid_payments")
+    quarantined = quarantine_invalid_payments(spark, data_dir, out)
+    score_current(spark, data_dir, model_id, payments_dir=out).write.mode("overwrite").parquet(f"{out}/scored_payments")
+    scored = spark.read.schema(SCORED).parquet(f"{out}/scored_payments")
+    counted = {
+        "feed": tables.payments(spark, data_dir),
+        "valid": tables.payments(spark, out),
+        "quarantined": quarantined,
+        "scored": scored,
+    }
+    counts = spark.createDataFrame([(name, rows.count()) for name, rows in counted.items()], "step STRING, row_count BIGINT")
+    counts.write.mode("overwrite").parquet(f"{out}/row_counts")
+    return scored
+
+
 # --- Scoring one booking day at a time --------------------------------------------
 
 STAGING = "_staged_scores"
