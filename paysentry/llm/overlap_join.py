@@ -69,7 +69,7 @@ def group_keys(shingles: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     band = int(np.log(n) / np.log(_BAND))
     band += (_BAND ** (band + 1) <= n) - (_BAND**band > n)
     bands = [band] if n * 100 < percent * _BAND ** (band + 1) else [band, band + 1]
-    contents = np.concatenate([[0], np.cumsum(mix(shingles))]).astype(np.uint64)
+    contents = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles))])
     keys = []
     for band in bands:
         groups = most_different(int(_BAND ** (band + 1)) + 1, percent) * 5 // 4 + 1

@@ -8,7 +8,7 @@ import pytest
 
 from paysentry.llm.components import connected_components
 from paysentry.llm.decontaminate import drop_contaminated, find_benchmark_text, is_contaminated
-from paysentry.llm.overlap_join import link_similar, linked_sets, shingle_sets
+from paysentry.llm.overlap_join import group_keys, link_similar, linked_sets, shingle_sets
 from paysentry.llm.repeats import remove_repeated_passages
 
 COLUMNS = "doc_id long, text string, lang string, n_words long, kept_text string"
@@ -84,6 +84,19 @@ def test_linked_sets_find_every_link():
                 assert root[i] == root[j]
 
 
+def test_short_linked_texts_share_a_key():
+    import pyarrow as pa
+
+    rng = random.Random(5)
+    for size in range(9, 60):
+        for _ in range(10):
+            words = [f"w{rng.randrange(10**6)}" for _ in range(size)]
+            one, other = shingle_sets(pa.array([" ".join(words), " ".join([*words, "more"])]), 4)
+            both = len(set(one.tolist()) & set(other.tolist()))
+            assert 100 * both >= 85 * (len(one) + len(other) - both)
+            assert set(group_keys(one).tolist()) & set(group_keys(other).tolist())
+
+
 def test_connected_components(spark):
     edges = [(i, i + 1) for i in range(30)] + [(100, 101), (102, 101), (7, 7), (200, 200), (None, 3)]
     roots = {r.node: r.root for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
