@@ -231,6 +231,9 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of every group of near copies, the one with the smallest id; columns stay as they are."""
-    groups = link_similar(docs).filter("doc_id <> component_id").select("doc_id").distinct()
+    """One document of every group of near copies, the one with the smallest id; columns stay as they are.
+
+    Near copies share at least 80 of every 100 five-word shingles that occur in either.
+    """
+    groups = link_similar(docs, width=5, percent=80).filter("doc_id <> component_id").select("doc_id").distinct()
     return docs.join(groups, "doc_id", "left_anti").select(*docs.columns)

@@ -8,7 +8,7 @@ import pytest
 
 from paysentry.llm.components import connected_components
 from paysentry.llm.decontaminate import drop_contaminated, find_benchmark_text, is_contaminated
-from paysentry.llm.overlap_join import group_keys, link_similar, linked_sets, shingle_sets
+from paysentry.llm.overlap_join import group_keys, keep_one_of_each, link_similar, linked_sets, shingle_sets
 from paysentry.llm.repeats import remove_repeated_passages
 
 COLUMNS = "doc_id long, text string, lang string, n_words long, kept_text string"
@@ -97,6 +97,14 @@ def test_short_linked_texts_share_a_key():
             assert set(group_keys(one).tolist()) & set(group_keys(other).tolist())
 
 
+def test_text_with_a_fifth_appended_is_a_near_copy(spark):
+    words = [f"w{i}" for i in range(120)]
+    rows = [(1, " ".join(words[:100]), "x"), (2, " ".join(words), "y"), (3, " ".join(words[60:]), "z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = keep_one_of_each(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 3]
+
+
 def test_connected_components(spark):
     edges = [(i, i + 1) for i in range(30)] + [(100, 101), (102, 101), (7, 7), (200, 200), (None, 3)]
     roots = {r.node: r.root for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
