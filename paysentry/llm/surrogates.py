@@ -40,7 +40,7 @@ PATTERNS = {
     "card": r"(?=\d)(?<![\w-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?![\w-])",
     "phone": r"(?=[\d+(])(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?![\w-])",
     "key": r"AKIA(?<!\wAKIA)[A-Z0-9]{16}(?!\w)",
-    "secret": r"(?<=[=:\"']|[=:] )(?<=\b(?:password|token|secret|api_key) ?[=:] ?[\"']?)[A-Za-z0-9_-]{8,256}(?![\w-])",
+    "secret": r"(?<=[=:\"']|[=:] )(?<=\b(?i:password|token|secret|api_key) ?[=:] ?[\"']?)[A-Za-z0-9_-]{8,256}(?![\w-])",
     "surname": rf"(?=[A-ZÀ-ÞА-Я])(?<= )(?<=(?<!\p{{L}})(?:{_TITLES})\.? |(?<!\p{{L}})(?:{_GIVEN}) )(?!(?:{_GIVEN})(?!\p{{L}}))\p{{Lu}}\p{{Ll}}{{1,40}}(?!\p{{L}})",
     "given": rf"(?=[A-ZА-Я])(?<!\p{{L}})(?:{_GIVEN})(?!\p{{L}})(?= \p{{Lu}}\p{{Ll}})",
 }
@@ -59,7 +59,7 @@ def has_entity(text: Column) -> Column:
     A plain search rules out most texts before any of the patterns runs.
     """
     holds = lambda *kinds: text.rlike("|".join(f"(?:{PATTERNS[k]})" for k in kinds))
-    word = reduce(Column.__or__, (text.contains(w) for w in ("password", "token", "secret", "api_key")))
+    word = reduce(Column.__or__, (F.lower(text).contains(w) for w in ("password", "token", "secret", "api_key")))
     found = (
         (text.rlike(r"\d[\d .()-]{5}") & holds("ip", "card", "phone"))
         | (text.contains("@") & holds("email"))
