@@ -40,15 +40,15 @@ def fit_dictionaries(labelled: DataFrame, dictionary_bytes: int = 49_152, excerp
     frequent language comes first.
     """
     per_language = 2 * dictionary_bytes // excerpt_chars + 1
-    tag = F.xxhash64("text")
-    pick = Window.partitionBy("lang").orderBy("tag", "text")
+    pick = Window.partitionBy("lang").orderBy("tag")
     start = F.pmod("tag", F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))).cast("int") + 1
+    usable = labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text", F.xxhash64("text").alias("tag"))
+    # Copies count once, or a large group of them could fill a language's places.
+    chosen = usable.select("lang", "tag").distinct().withColumn("rank", F.row_number().over(pick)).filter(F.col("rank") <= per_language)
     excerpts = (
-        labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        .withColumn("tag", tag)
-        .select("lang", "tag", F.substring("text", start, F.lit(excerpt_chars)).alias("text"))
-        .withColumn("rank", F.row_number().over(pick))
-        .filter(F.col("rank") <= per_language)
+        usable.join(F.broadcast(chosen), ["lang", "tag"])
+        .groupBy("lang", "rank")
+        .agg(F.min(F.substring("text", start, F.lit(excerpt_chars))).alias("text"))
         .orderBy("lang", "rank")
         .collect()
     )

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from paysentry.llm.language import UNDETERMINED, fit_dictionaries, identify_language
 from paysentry.llm.licences import find_licence_notices
@@ -48,6 +49,12 @@ def test_language(held_out, labelled):
     assert empty == {} and identify_language(held_out, empty).filter("language.lang <> 'und'").isEmpty()
 
 
+def test_copies_take_one_place_in_a_dictionary(spark, labelled):
+    first = labelled.filter("lang = 'aa'").orderBy(F.xxhash64("text")).limit(1)
+    copies = first.crossJoin(spark.range(120)).select(*labelled.columns)
+    assert fit_dictionaries(labelled.union(copies)) == fit_dictionaries(labelled)
+
+
 def test_toxicity(held_out, labelled):
     rows = score_toxicity(held_out, fit_toxicity(labelled)).collect()
     known = [r for r in rows if r.toxic is not None]
