@@ -64,6 +64,22 @@ def test_toxicity(held_out, labelled):
     assert {r.toxicity.score for r in none.collect()} == {0.5}
 
 
+def test_toxic_words_in_other_scripts(spark):
+    # Invented Cyrillic and Chinese texts; one made-up word in each marks the toxic ones.
+    rng, rows = random.Random(4), []
+    for i in range(400):
+        letters, space = ("абвгдежзиклмнопрст", " ") if i % 2 else ("天地人山水火木金土日月星", "")
+        words = ["".join(rng.choices(letters, k=4)) for _ in range(40)]
+        toxic = int(i % 4 < 2)
+        words[rng.randrange(40)] = (("зломар", "марзло") if i % 2 else ("山火水", "水火山"))[1 - toxic]
+        rows.append((i, space.join(words), toxic))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scored = score_toxicity(docs.filter("doc_id >= 300"), fit_toxicity(docs.filter("doc_id < 300"))).collect()
+    for script in (0, 1):
+        right = [(r.toxicity.score >= 0.5) == r.toxic for r in scored if r.doc_id % 2 == script]
+        assert len(right) == 50 and sum(right) >= 0.8 * len(right), (script, sum(right))
+
+
 def test_quality(held_out, labelled):
     model = fit_quality(labelled)
     rows = score_quality(held_out, model).collect()
