@@ -64,6 +64,11 @@ def test_toxicity(held_out, labelled):
     assert {r.toxicity.score for r in none.collect()} == {0.5}
 
 
+def test_toxicity_counts_every_labelled_text(labelled):
+    model = fit_toxicity(labelled)
+    assert model.ordinary.sum() + model.toxic.sum() == labelled.agg(F.sum(F.octet_length("text"))).first()[0]
+
+
 def test_toxic_words_in_other_scripts(spark):
     # Invented Cyrillic and Chinese texts; one made-up word in each marks the toxic ones.
     rng, rows = random.Random(4), []
