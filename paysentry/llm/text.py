@@ -77,12 +77,12 @@ def string_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def text_blocks(column: pa.Array) -> Iterator[tuple[int, int]]:
-    """Ranges of rows whose texts hold about ``BLOCK_BYTES``, one row at least."""
+def text_blocks(column: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[int, int]]:
+    """Ranges of rows whose texts hold about ``size`` bytes, one row at least."""
     _, offsets = string_buffers(column)
     lo = 0
     while lo < len(column):
-        hi = max(lo + 1, int(np.searchsorted(offsets, offsets[lo] + BLOCK_BYTES, "right")) - 1)
+        hi = max(lo + 1, int(np.searchsorted(offsets, offsets[lo] + size, "right")) - 1)
         yield lo, hi
         lo = hi
 
