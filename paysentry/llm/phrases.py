@@ -25,7 +25,6 @@ from paysentry.llm.text import mix, string_buffers, text_blocks, word_hashes
 from paysentry.session import materialize
 
 LONGEST = 4  # words
-_BLOCK_BYTES = 1 << 24
 
 #: Suffixes for one task to sort.
 TASK_SUFFIXES = 2_000_000
@@ -55,6 +54,7 @@ def block_suffixes(texts: pa.Array) -> Suffixes:
     first, last = offsets[:-1][filled], offsets[1:][filled] - 1
     begins[first], closes[last] = inside[first], inside[last]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(closes) + 1
+    del begins, closes
     lengths = np.concatenate([[0], np.cumsum(ends - starts)])
     vocabulary = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(lengths), pa.py_buffer(data[inside])).dictionary_encode()
     word = np.append(vocabulary.indices.to_numpy().astype(np.int64) + 1, [0] * LONGEST)
@@ -76,7 +76,7 @@ def block_suffixes(texts: pa.Array) -> Suffixes:
 def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, Suffixes]]:
     for lang in pc.unique(batch.column("lang")).to_pylist():
         texts = batch.column("text").filter(pc.equal(batch.column("lang"), lang))
-        for lo, hi in text_blocks(texts, _BLOCK_BYTES):
+        for lo, hi in text_blocks(texts):
             yield lang, block_suffixes(texts[lo:hi])
 
 
@@ -136,7 +136,7 @@ def _send(common: dict[str, list[tuple[str, ...]]], tasks: int):
             for lang, suffixes in _by_language(batch):
                 vocabulary, words, counts = suffixes
                 task, depth = _route(suffixes, common.get(lang, []), tasks)
-                order = np.argsort(task, kind="stable")
+                order = np.argsort(task, kind="stable").astype(np.int32)
                 found, cuts = np.unique(task[order], return_index=True)
                 for t, own in zip(found, np.split(order, cuts[1:]), strict=True):
                     used, local = np.unique(np.append(0, words[:, own]), return_inverse=True)
