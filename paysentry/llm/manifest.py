@@ -195,7 +195,10 @@ def prove_dataset(docs: DataFrame, group: str, key: str, leaf: str) -> DataFrame
     upper = grow_trees(groups)
     above = prove(upper.filter("level = 0").drop("row"), upper).join(tree_roots(upper), "tree")
     above = above.select(F.col("key").alias("tree"), F.col("hash").alias("subroot"), "root", F.col("proof").alias("above"))
-    found = prove(nodes.filter("level = 0").join(above, "tree"), nodes)
+    # By block, so that a large group's rows spread over many tasks.
+    leaves = nodes.filter("level = 0").withColumn("block", F.shiftright("place", BLOCK_LEVELS))
+    blocks = leaves.select("tree", "block").distinct().join(above, "tree")
+    found = prove(leaves.join(blocks, ["tree", "block"]), nodes)
     return found.select("row.*", F.col("hash").alias(leaf), "subroot", "root", F.concat("proof", "above").alias("proof"))
 
 
