@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 
 def with_running_totals(
-    df: DataFrame, keys: Sequence[str], value: str, amounts: Sequence[str], slices_per_unit: int
+    df: DataFrame, keys: Sequence[str], value: str, amounts: Sequence[str], slices_per_unit: float
 ) -> DataFrame:
     """Add ``<a>_upto`` and ``<a>_total`` for every column ``a`` of ``amounts``.
 
