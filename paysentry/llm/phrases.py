@@ -268,9 +268,9 @@ def find_collocations(docs: DataFrame, least: int = 30, covered_percent: int = 8
         F.col("cover").isNull() | (F.col("cover") * 100 < F.col("a") * covered_percent)
     )
     best = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    ranked = kept.withColumn("rank", F.row_number().over(best).cast("long")).filter(F.col("rank") <= top)
+    ranked = kept.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= top)
     totals = counts.filter("size = 0").select("lang", "n")
-    return ranked.join(totals, "lang").select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
+    return ranked.join(totals, "lang").select("lang", F.col("rank").cast("long"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
 
 
 def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
