@@ -23,6 +23,7 @@ from paysentry.functions.explain import explanation
 from paysentry.functions.quantile import grouped_exact_quantile
 from paysentry.operators.scoring import featured, with_isolation_scores, with_labels
 from paysentry.plans.model_jobs import SCORING_COLUMNS, model, score_current
+from paysentry.plans.refresh_jobs import on_days
 from paysentry.schema import SCORED, SCORED_COLUMNS
 from paysentry.session import run_dir
 from paysentry.sources import csv_io, tables
@@ -203,7 +204,7 @@ def daily_partitioned_scoring(
     out_dir: str | None = None,
     stop_after_days: int | None = None,
     days_per_job: int = 31,
-    redo_days: Sequence[date] = (),
+    redo_days: Sequence[date | None] = (),
 ) -> DataFrame:
     """Score the current payments into a table partitioned by booking date, resumably.
 
@@ -223,8 +224,9 @@ def daily_partitioned_scoring(
        the run early, as an interrupted run would.
 
     ``redo_days`` names booking days to score again from the feed as it is now; their
-    partitions are replaced, finished or not. Name both days of a payment that moved
-    from one to another. A day that has lost all its payments keeps its old rows.
+    partitions are replaced, finished or not; None is the day without booking times. Name
+    both days of a payment that moved from one to another. A day that has lost all its
+    payments keeps its old rows; a table that must drop them is kept by ``refresh_jobs``.
     """
     out = out_dir or run_dir(spark, "daily_scoring")
     staging = f"{out}/{STAGING}"
@@ -235,7 +237,7 @@ def daily_partitioned_scoring(
             "booking_date", F.to_date("booked_at")
         )
         if staged_before:
-            rows = rows.where(F.col("booking_date").isin(*redo_days))
+            rows = rows.where(on_days(redo_days))
         scored = with_labels(with_isolation_scores(rows, forest), meta["score_offset"])
         # A day's rows go to few tasks, so the number of files does not grow with the tasks.
         staged_rows = scored.select(*[c for c in SCORED_COLUMNS if c != "explanation"], "booking_date")
@@ -259,10 +261,7 @@ def daily_partitioned_scoring(
         cuts = spark.createDataFrame(
             [(d, thresholds.get(_day_key(d))) for d in batch], "cut_day DATE, day_threshold DOUBLE"
         )
-        wanted = F.col("booking_date").isin([d for d in batch if d is not None])
-        if None in batch:
-            wanted = wanted | F.col("booking_date").isNull()
-        rows = staged.where(wanted).join(
+        rows = staged.where(on_days(batch)).join(
             F.broadcast(cuts), F.col("booking_date").eqNullSafe(F.col("cut_day")), "inner"
         )
         rows.select(
