@@ -59,6 +59,7 @@ class Forest:
     feature_order: tuple[str, ...] = config.FEATURE_ORDER
     max_depth: int = 0
     meta: dict = field(default_factory=dict)
+    node_size: np.ndarray | None = None  # int64 [trees, slots]: training rows; 0 on unused slots
 
     @property
     def n_trees(self) -> int:
@@ -91,7 +92,9 @@ class Forest:
         threshold[rows, ids] = thr
         lp = nodes["depth"].to_numpy(dtype=np.float64) + average_path_length(nodes["node_size"].to_numpy())
         leaf_path[rows, ids] = np.where(is_leaf, lp, 0.0)
-        return cls(feature, threshold, leaf_path, int(sample_size), tuple(feature_order), depth, dict(meta or {}))
+        node_size = np.zeros((n_trees, slots), dtype=np.int64)
+        node_size[rows, ids] = nodes["node_size"].to_numpy()
+        return cls(feature, threshold, leaf_path, int(sample_size), tuple(feature_order), depth, dict(meta or {}), node_size)
 
     def _walk_arrays(self):
         """Branch-free step arrays: a leaf keeps its index (multiplier 1, threshold +inf)."""
@@ -196,6 +199,15 @@ def _grow_tree(x: np.ndarray, max_depth: int, rng: np.random.Generator) -> list[
     return out
 
 
+# Hashes are compared within this range, so that even a tiny share of the rows can be drawn.
+DRAW_RANGE = 1 << 62
+
+
+def draw_threshold(n: int, psi: int) -> int:
+    """Hashes below it, out of DRAW_RANGE, leave at least ``psi`` of ``n`` rows, with ten standard deviations to spare."""
+    return min(DRAW_RANGE, int((psi + 10 * math.sqrt(psi) + 100) * DRAW_RANGE) // n)
+
+
 @dataclass
 class IsolationForestModel:
     """A fitted forest: its node table, its dense arrays and its score cut-off."""
@@ -265,11 +277,10 @@ class IsolationForest:
         trees draw independently, each from all rows. The threshold leaves a margin of
         ten standard deviations; ``fit`` takes the ``psi`` rows with the smallest ``_key``.
         """
-        share = min(1.0, (psi + 10 * math.sqrt(psi) + 100) / n)
-        below = F.lit(int(share * (1 << 31)))
+        below = F.lit(draw_threshold(n, psi))
         trees = F.filter(
             F.sequence(F.lit(0), F.lit(self.n_trees - 1)),
-            lambda tree: F.pmod(F.xxhash64("_row", tree), F.lit(1 << 31)) < below,
+            lambda tree: F.pmod(F.xxhash64("_row", tree), F.lit(DRAW_RANGE)) < below,
         )
         return train.select(
             F.xxhash64(F.lit(self.seed), *train.columns).alias("_row"),

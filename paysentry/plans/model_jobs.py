@@ -19,6 +19,7 @@ from paysentry.functions.quantile import approx_quantile, exact_quantiles
 from paysentry.operators import drift, evaluation, feed, quality
 from paysentry.operators.dedup import CURRENT_PAYMENTS_SQL
 from paysentry.operators.dedup import current_payments as _current
+from paysentry.operators.attribution import with_contributions
 from paysentry.operators.forest import Forest, isolation_score_column, load_forest
 from paysentry.operators.scoring import (
     cutoff_ctes,
@@ -384,3 +385,14 @@ x AS (
 )
 SELECT x.*, {explanation_sql("t.t")} AS explanation
 FROM x CROSS JOIN t"""
+
+
+# --- Contributions of the inputs ---------------------------------------------------
+
+
+def score_contributions(spark: SparkSession, data_dir: str, model_id: int = 1) -> DataFrame:
+    """Path length of every current payment with complete inputs, and what each input adds to it."""
+    forest, _ = model(spark, data_dir, model_id)
+    rows = featured(_current(tables.payments(spark, data_dir), (*RAW_COLUMNS, "received_at"))).where(model_inputs_present())
+    inputs = [f"{f}_contribution" for f in forest.feature_order]
+    return with_contributions(rows, forest).select("transaction_id", "expected_path_length", "mean_path_length", *inputs)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paysentry import config
 from paysentry.functions.quantile import exact_quantiles
-from paysentry.operators import analysis, evaluation, quality, reports
+from paysentry.operators import analysis, calibration, evaluation, quality, reports
 from paysentry.sources.tables import scored_payments
 
 
@@ -138,3 +138,7 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluation_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.evaluation_by_category(_scored(spark, data_dir))
 
+
+
+def anomaly_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return calibration.anomaly_probabilities(_scored(spark, data_dir))
