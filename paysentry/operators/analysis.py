@@ -56,13 +56,22 @@ def score_vs_amount_sample(
 ) -> DataFrame:
     """A seeded, class-stratified Bernoulli sample of :func:`score_vs_amount`.
 
-    Each row's draw is a hash of the seed and the row's stored values, so the
-    subset is the same for any partitioning (``sampleBy`` draws per partition).
+    Each row's draw is a hash of the seed, the row's stored values and its number among equal
+    rows. So copies are drawn independently, and the subset is the same for any
+    partitioning (``sampleBy`` draws per partition).
     """
     rows = scored.where(F.col("amount_eur").isNotNull())
-    u = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in rows.columns]), F.lit(1 << 53)) / F.lit(float(1 << 53))
+    values = F.xxhash64(F.lit(seed), *[F.col(c) for c in rows.columns])
     fraction = F.when(F.col("is_model_anomaly") == 1, F.lit(anomaly_fraction)).otherwise(F.lit(normal_fraction))
-    return rows.where(u < fraction).select(_predicted_class().alias("predicted_class"), "amount_eur", "anomaly_score")
+    # Counting equal rows before they are shuffled keeps a much repeated one from filling a task.
+    counted = rows.groupBy(
+        values.alias("_values"), fraction.alias("_fraction"), _predicted_class().alias("predicted_class"), "amount_eur", "anomaly_score"
+    ).agg(F.count("*").alias("_copies"))
+    drawn = F.filter(
+        F.sequence(F.lit(1), F.col("_copies")),
+        lambda copy: F.pmod(F.xxhash64("_values", copy), F.lit(1 << 53)) / F.lit(float(1 << 53)) < F.col("_fraction"),
+    )
+    return counted.select(F.explode(drawn), "*").select("predicted_class", "amount_eur", "anomaly_score")
 
 
 def amount_histogram(scored: DataFrame, bins: int = config.HISTOGRAM_BINS) -> DataFrame:
