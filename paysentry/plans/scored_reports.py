@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paysentry import config
 from paysentry.functions.quantile import exact_quantiles
-from paysentry.operators import analysis, calibration, evaluation, quality, reports
+from paysentry.operators import analysis, calibration, evaluation, hotspots, quality, reports
 from paysentry.sources.tables import scored_payments
 
 
@@ -142,3 +142,7 @@ def evaluation_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibration.anomaly_probabilities(_scored(spark, data_dir))
+
+
+def flag_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hotspots.flag_hotspots(_scored(spark, data_dir))
