@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paysentry import config
@@ -16,7 +16,8 @@ from paysentry.operators import analysis, evaluation
 from paysentry.operators.dedup import current_payments
 from paysentry.operators.forest import IsolationForest, IsolationForestModel
 from paysentry.operators.scoring import featured, model_inputs_present, scored_table, with_isolation_scores, with_labels
-from paysentry.plans.model_jobs import checkpointed
+from paysentry.plans.model_jobs import SCORING_COLUMNS, checkpointed
+from paysentry.plans.model_jobs import model as stored_model
 from paysentry.schema import FEATURE_COLUMNS, RAW_COLUMNS
 from paysentry.session import run_dir
 from paysentry.sources import csv_io, tables
@@ -180,3 +181,50 @@ def walk_forward_evaluation(spark: SparkSession, data_dir: str, seed: int = conf
         quality = (found["flagged_rows"], found["precision"], found["recall"], found["f1_score"], ranking)
         results.append((month, sizes[before], sizes[month], labelled, *quality))
     return spark.createDataFrame(results, WALK_FORWARD_SCHEMA)
+
+
+PROMOTION_SCHEMA = (
+    "model_id BIGINT, evaluated_rows BIGINT, labelled_anomalies BIGINT, flagged_rows BIGINT, "
+    "precision DOUBLE, recall DOUBLE, ranking_quality DOUBLE, is_promoted BOOLEAN"
+)
+
+# Scores this close to a cut-off are not flagged.
+_TOLERANCE = 1e-9
+
+
+def refit_and_promote(
+    spark: SparkSession, data_dir: str, known_until: datetime = datetime(2026, 3, 1), seed: int = config.SEED, out_dir: str | None = None
+) -> DataFrame:
+    """Refit on the payments known at ``known_until``, and compare with the stored models on those booked later.
+
+    Writes under ``out_dir`` the stored models and trees with the refit added, in the tables that the
+    scoring jobs read, and ``promoted_model`` with the id of the model that ranks later payments best.
+    """
+    out = out_dir or run_dir(spark, "refit_and_promote")
+    payments = tables.payments(spark, data_dir)
+    until = F.lit(known_until).cast("timestamp_ntz")
+
+    def usable(feed: DataFrame, booked: Column) -> DataFrame:
+        rows = featured(current_payments(feed, SCORING_COLUMNS)).where(booked & model_inputs_present())
+        return checkpointed(rows.select(*RAW_COLUMNS, *FEATURE_COLUMNS))
+
+    refit, _ = fit_model(usable(payments.where(F.col("received_at") < until), F.col("booked_at") < until), seed=seed, keep=())
+    models, nodes = tables.forest_models(spark, data_dir), tables.forest_nodes(spark, data_dir)
+    ids = sorted(r["model_id"] for r in models.select("model_id").collect())
+    own = max(ids, default=0) + 1
+    added = refit.nodes_frame(spark).withColumn("model_id", F.lit(own).cast("long"))
+    models.unionByName(refit.model_row(spark, own)).write.mode("overwrite").parquet(f"{out}/forest_models.parquet")
+    nodes.unionByName(added).write.mode("overwrite").parquet(f"{out}/forest_nodes.parquet")
+
+    later = usable(payments, F.col("booked_at") >= until)
+    results = []
+    for model_id in [*ids, own]:  # each scoring run already uses every core
+        forest, meta = stored_model(spark, out, model_id)
+        scored = checkpointed(with_isolation_scores(later, forest).select("isolation_score", "is_synthetic_anomaly"))
+        found = evaluation.anomaly_quality(with_labels(scored, meta["score_offset"] + _TOLERANCE)).first()
+        rows, labelled = scored.agg(F.count("*"), F.count_if(F.col("is_synthetic_anomaly") == 1)).first()
+        ranking = evaluation.ranking_quality(scored).first()["ranking_quality"]
+        results.append((model_id, rows, labelled, found["flagged_rows"], found["precision"], found["recall"], ranking))
+    best = max(results, key=lambda r: (r[-1] is not None, r[-1] or 0.0, -r[0]))[0]
+    spark.createDataFrame([(best,)], "model_id BIGINT").write.mode("overwrite").parquet(f"{out}/promoted_model")
+    return spark.createDataFrame([(*r, r[0] == best) for r in results], PROMOTION_SCHEMA)

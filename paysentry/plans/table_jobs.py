@@ -25,7 +25,7 @@ from paysentry.operators.scoring import featured, with_isolation_scores, with_la
 from paysentry.plans.model_jobs import SCORING_COLUMNS, model, score_current
 from paysentry.plans.refresh_jobs import on_days
 from paysentry.schema import SCORED, SCORED_COLUMNS
-from paysentry.session import run_dir
+from paysentry.session import materialize, run_dir
 from paysentry.sources import csv_io, tables
 
 
@@ -191,6 +191,45 @@ def score_valid_payments(spark: SparkSession, data_dir: str, model_id: int = 1,
     return scored
 
 
+def write_clustered(rows: DataFrame, path: str, slices: int = 8) -> None:
+    """Write ``rows`` as ``slices ** 2`` files, each with few booking days and few customers.
+
+    Booking days are cut into ``slices`` spans with about as many rows each, and every span into
+    ranges of customers by Spark's range partitioning, which also splits a very large customer.
+    """
+    days = rows.groupBy("booking_date").count().orderBy("booking_date").collect()  # one for each calendar day
+    total, before, last_days = sum(r["count"] for r in days), 0, []
+    for row in days:
+        before += row["count"]
+        if before * slices >= total * (len(last_days) + 1) and row["booking_date"] is not None:
+            last_days.append(row["booking_date"])
+    span = sum(((F.col("booking_date") > F.lit(day)).cast("int") for day in last_days), F.lit(0))
+    order = [F.coalesce(span, F.lit(0)), F.col("customer_id"), F.col("transaction_id")]
+    rows.repartitionByRange(slices**2, *order).sortWithinPartitions("customer_id", "booking_date").write.mode("overwrite").parquet(path)
+
+
+def file_ranges(table: DataFrame) -> DataFrame:
+    """Rows, booking days and customers that each file of a stored table covers."""
+    return table.groupBy(F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_id")).agg(
+        F.count("*").alias("row_count"),
+        F.min("booking_date").alias("first_date"),
+        F.max("booking_date").alias("last_date"),
+        F.min("customer_id").alias("first_customer"),
+        F.max("customer_id").alias("last_customer"),
+    )
+
+
+def clustered_scored_table(spark: SparkSession, data_dir: str, model_id: int = 1, out_dir: str | None = None) -> DataFrame:
+    """Score the feed and store the table so that a day or a customer is found in few of its 64 files.
+
+    The table is ``scored_payments`` under ``out_dir``. Returns what each file covers.
+    """
+    path = f"{out_dir or run_dir(spark, 'clustered_scored_table')}/scored_payments"
+    booked = current_payments(tables.payments(spark, data_dir), SCORING_COLUMNS).select("transaction_id", F.to_date("booked_at").alias("booking_date"))
+    write_clustered(materialize(score_current(spark, data_dir, model_id).join(booked, "transaction_id"), "dated_scores"), path)
+    return file_ranges(spark.read.parquet(path))
+
+
 # --- Scoring one booking day at a time --------------------------------------------
 
 STAGING = "_staged_scores"
