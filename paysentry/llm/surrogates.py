@@ -1,6 +1,6 @@
 """Replace personal data by keyed surrogates of the same type.
 
-Entities are e-mail addresses, phone and card numbers, IPv4 addresses, secrets and
+Entities are e-mail addresses, phone and card numbers, IP addresses, secrets and
 names. An entity always gets the same surrogate, everywhere in the corpus, and two
 entities never share one: surrogates that meet each other, or an entity that occurs
 in the corpus, are drawn again. A surrogate keeps gender and script of a name, and
@@ -12,19 +12,28 @@ one scan; only the others are joined to the surrogates.
 
 from __future__ import annotations
 
+import hmac
+import secrets
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paysentry.session import shared_dir
+from paysentry.sources.tables import path_exists
 
 #: Given names by gender and script. They are recognised, and they replace each other.
 GIVEN_NAMES = {
-    "male_latin": ("James", "Robert", "Michael", "Thomas", "Daniel", "Peter", "Hans", "Pierre", "Carlos", "Pablo"),
-    "female_latin": ("Mary", "Linda", "Susan", "Karen", "Anna", "Julia", "Claire", "Sophie", "Carmen", "Lucia"),
-    "male_cyrillic": ("Иван", "Сергей", "Дмитрий", "Алексей", "Николай", "Павел"),
-    "female_cyrillic": ("Анна", "Мария", "Елена", "Ольга", "Наталья", "Татьяна"),
+    "male_latin": (
+        "James", "John", "Robert", "Michael", "William", "David", "Richard", "Joseph", "Thomas", "Daniel", "Peter", "Paul",
+        "Hans", "Klaus", "Stefan", "Jürgen", "Pierre", "Jean", "Louis", "François", "Carlos", "Pablo", "José", "Juan", "Miguel",
+    ),
+    "female_latin": (
+        "Mary", "Patricia", "Jennifer", "Linda", "Elizabeth", "Susan", "Jessica", "Sarah", "Karen", "Anna", "Maria", "Julia", "Laura",
+        "Ursula", "Sabine", "Claire", "Sophie", "Camille", "Chloé", "Carmen", "Lucia", "Isabel", "Pilar", "Elena", "Sofia",
+    ),
+    "male_cyrillic": ("Иван", "Сергей", "Дмитрий", "Алексей", "Николай", "Павел", "Андрей", "Михаил", "Владимир"),
+    "female_cyrillic": ("Анна", "Мария", "Елена", "Ольга", "Наталья", "Татьяна", "Ирина", "Светлана", "Екатерина"),
 }
 
 _TITLES = "Mr|Mrs|Ms|Dr|Herr|Frau|Monsieur|Madame|Señor|Señora|Господин|Госпожа"
@@ -37,11 +46,12 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}",
     "ip": rf"(?=\d)(?<![\w.]){_OCTET}(?:\.{_OCTET}){{3}}(?![\w]|\.\d)",
-    "card": r"(?=\d)(?<![\w-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?![\w-])",
-    "phone": r"(?=[\d+(])(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?![\w-])",
+    "ipv6": r"(?=[0-9A-Fa-f]{1,4}:)(?<![\w:.])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?=[^\s:]*\d)(?:[0-9A-Fa-f]{1,4}:){2,6}(?::[0-9A-Fa-f]{1,4}){1,5})(?![\w:])",
+    "card": r"(?=\d)(?<![\w-])\d{4}([ -]?)(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{5})(?![\w-])",
+    "phone": r"(?=[\d+(])(?<![\w+])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}|\+[1-9]\d{7,14})(?![\w-])",
     "key": r"AKIA(?<!\wAKIA)[A-Z0-9]{16}(?!\w)",
-    "secret": r"(?<=[=:\"']|[=:] )(?<=\b(?i:password|token|secret|api_key) ?[=:] ?[\"']?)[A-Za-z0-9_-]{8,256}(?![\w-])",
-    "surname": rf"(?=[A-ZÀ-ÞА-Я])(?<= )(?<=(?<!\p{{L}})(?:{_TITLES})\.? |(?<!\p{{L}})(?:{_GIVEN}) )(?!(?:{_GIVEN})(?!\p{{L}}))\p{{Lu}}\p{{Ll}}{{1,40}}(?!\p{{L}})",
+    "secret": r"(?<=[=:\"']|[=:] )(?<=(?i:password|token|secret|api_key)[\"']? ?[=:] ?[\"']?)[A-Za-z0-9_-]{8,256}(?![\w-])",
+    "surname": rf"(?=[A-ZÀ-ÞА-Я])(?<= )(?<=(?<!\p{{L}})(?:{_TITLES})\.? |(?<!\p{{L}})(?:{_TITLES})\.? \p{{Lu}}\p{{Ll}}{{1,40}} |(?<!\p{{L}})(?:{_GIVEN}) )(?!(?:{_GIVEN})(?!\p{{L}}))\p{{Lu}}\p{{Ll}}{{1,40}}(?!\p{{L}})",
     "given": rf"(?=[A-ZА-Я])(?<!\p{{L}})(?:{_GIVEN})(?!\p{{L}})(?= \p{{Lu}}\p{{Ll}})",
 }
 ENTITY = "|".join(f"(?:{p})" for p in PATTERNS.values())
@@ -62,6 +72,7 @@ def has_entity(text: Column) -> Column:
     word = reduce(Column.__or__, (F.lower(text).contains(w) for w in ("password", "token", "secret", "api_key")))
     found = (
         (text.rlike(r"\d[\d .()-]{5}") & holds("ip", "card", "phone"))
+        | (text.rlike(r"[0-9A-Fa-f]:[0-9A-Fa-f]{0,4}:") & holds("ipv6"))
         | (text.contains("@") & holds("email"))
         | (text.contains("AKIA") & holds("key"))
         | (word & holds("secret"))
@@ -78,8 +89,9 @@ def _kind(value: Column) -> Column:
     return (
         F.when(value.contains("@"), "email")
         .when(value.rlike(rf"^{_OCTET}(\.{_OCTET}){{3}}$"), "ip")
-        .when(value.rlike(r"^\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}$"), "card")
-        .when(value.rlike(r"^[+(\d][\d +().-]+$") & value.rlike(r"[ ().-]"), "phone")
+        .when(value.rlike(r"^[0-9A-Fa-f:]+:[0-9A-Fa-f:]+$"), "ipv6")
+        .when(value.rlike(r"^\d{4}([ -]?)(\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{5})$"), "card")
+        .when(value.rlike(r"^[+(\d][\d +().-]+$") & value.rlike(r"[ ().+-]"), "phone")
         .when(value.rlike("^AKIA[A-Z0-9]{16}$"), "key")
         .when(given.isNotNull(), given)
         .when(value.rlike(r"^\p{Lu}\p{Ll}+$") & value.rlike(r"\p{IsCyrillic}"), "surname_cyrillic")
@@ -90,7 +102,7 @@ def _kind(value: Column) -> Column:
 
 def _canonical(kind: Column, value: Column) -> Column:
     """What makes two spellings the same entity: the digits of a number, an address in lower case."""
-    return F.when(kind.isin("phone", "card"), F.regexp_replace(value, r"\D", "")).when(kind == "email", F.lower(value)).otherwise(value)
+    return F.when(kind.isin("phone", "card"), F.regexp_replace(value, r"\D", "")).when(kind.isin("email", "ipv6"), F.lower(value)).otherwise(value)
 
 
 def _keyed(key: str, *parts: Column) -> Column:
@@ -125,25 +137,30 @@ def _surrogate(key: str, kind: Column, canonical: Column, attempt: Column) -> Co
     ip = F.array_join(F.transform(F.split(canonical, r"\."), lambda _, i: (draw(i, 254) + 1).cast("string")), ".")
     country = F.greatest(F.length(canonical) - 10, F.lit(0))
     phone = F.array_join(F.transform(chars, lambda c, i: F.when(i < country, c).otherwise(same_class(c, i))), "")
-    body = F.slice(redrawn, 1, 15)
+    body = F.slice(redrawn, F.lit(1), F.size(chars) - 1)
     doubled = lambda d: F.when(d > 4, 2 * d - 9).otherwise(2 * d)
-    weighted = F.transform(body, lambda c, i: F.when(i % 2 == 0, doubled(c.cast("int"))).otherwise(c.cast("int")))
+    weighted = F.transform(body, lambda c, i: F.when((F.size(chars) - i) % 2 == 0, doubled(c.cast("int"))).otherwise(c.cast("int")))
     check = F.pmod(-F.aggregate(weighted, F.lit(0), lambda a, x: a + x), F.lit(10)).cast("string")
     out = (
         F.when(kind == "email", email)
         .when(kind == "ip", ip)
+        .when(kind == "ipv6", F.array_join(redrawn, ""))
         .when(kind == "card", F.concat(F.array_join(body, ""), check))
         .when(kind == "phone", phone)
         .when(kind == "key", F.concat(F.lit("AKIA"), F.array_join(F.slice(redrawn, 5, 16), "")))
         .when(kind == "secret", F.concat(F.array_join(redrawn, ""), more))
     )
     for group, names in GIVEN_NAMES.items():
-        out = out.when(kind == f"given_{group}", F.element_at(F.array(*map(F.lit, names)), draw(F.lit(0), len(names)) + 1))
+        # In keyed order each name stands for the one before: all differ, and none stays itself.
+        order = sorted(names, key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256"))
+        following = F.create_map(*[F.lit(n) for pair in zip(order, order[1:] + order[:1], strict=True) for n in pair])
+        out = out.when(kind == f"given_{group}", following[canonical])
     for script, parts in _SYLLABLES.items():
         syllables = F.array(*map(F.lit, parts))
         name = F.concat(*(F.element_at(syllables, draw(F.lit(i), len(parts)) + 1) for i in range(4)))
         longer = F.array_join(F.transform(F.sequence(F.lit(1), attempt + 1), lambda i: F.element_at(syllables, draw(i + 9, len(parts)) + 1)), "")
-        out = out.when(kind == f"surname_{script}", F.initcap(F.concat(name, F.when(attempt > 0, longer).otherwise(""))))
+        ending = F.when(canonical.rlike("[ая]$"), "ова").otherwise("ов") if script == "cyrillic" else F.lit("")  # by gender
+        out = out.when(kind == f"surname_{script}", F.initcap(F.concat(name, F.when(attempt > 0, longer).otherwise(""), ending)))
     return out
 
 
@@ -152,8 +169,7 @@ def assign_surrogates(entities: DataFrame, key: str, max_attempts: int = 60) ->
 
     Returns ``kind``, ``canonical`` and ``surrogate``. A surrogate that another entity of
     the kind has too, or that is itself an entity of the corpus, is drawn again; of two
-    that meet, the entity first by name keeps it. Given names are a short public list,
-    so distinct people may share a surrogate given name, never a surname.
+    that meet, the entity first by name keeps it. Given names change places within their list.
     """
     shared_dir(entities.sparkSession)
     drawn = entities.select("kind", "canonical").distinct().withColumn("attempt", F.lit(0))
@@ -224,11 +240,25 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     return clean.union(done)
 
 
-def surrogate_documents(spark: SparkSession, data_dir: str, key: str = "corpus") -> DataFrame:
+def surrogate_key(spark: SparkSession) -> str:
+    """The secret key of this cluster's surrogates.
+
+    It is the setting ``spark.paysentry.surrogateKey`` or, without one, a random key that the first
+    run keeps in the shared folder, so that later runs give the same surrogates.
+    """
+    if key := spark.conf.get("spark.paysentry.surrogateKey", None):
+        return key
+    path = f"{shared_dir(spark)}/paysentry/surrogate_key"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        spark.createDataFrame([(secrets.token_hex(32),)], "key string").coalesce(1).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).first()["key"]
+
+
+def surrogate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with surrogates in place of personal data."""
-    return replace_personal_data(spark.read.parquet(f"{data_dir}/documents.parquet"), key)
+    return replace_personal_data(spark.read.parquet(f"{data_dir}/documents.parquet"), surrogate_key(spark))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents with surrogates in place of personal data; columns stay as they are."""
-    return replace_personal_data(docs, "corpus").select(*docs.columns)
+    return replace_personal_data(docs, surrogate_key(spark)).select(*docs.columns)
