@@ -8,8 +8,6 @@ forget the dictionary. Case, digits and punctuation are folded away first.
 
 from __future__ import annotations
 
-import re
-
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,7 +18,6 @@ UNDETERMINED = "und"
 #: Texts with fewer bytes of letters hold too little to be rejected for a narrow margin.
 SHORT_BYTES = 64
 
-_LETTER = re.compile(r"[^\W\d_]")
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
 _RESULT = "lang string, score double, margin double, rejected boolean"
 
@@ -74,7 +71,7 @@ class Compressors:
 
     def classify(self, text: str | None, min_margin: float) -> tuple[str, float, float, bool]:
         """Best language, its score from 0 to 1, the margin to the next one, and whether it is too narrow."""
-        if not text or not self.by_lang or not _LETTER.search(text):
+        if not text or not self.by_lang or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, 0.0, True
         data = letters_only(text)
         pieces = [data[i : i + self.piece_bytes] for i in range(0, len(data), self.piece_bytes)]
