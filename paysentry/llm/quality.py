@@ -112,28 +112,27 @@ def train(x: np.ndarray, bounds: np.ndarray, y: np.ndarray, codes: int = 16, ste
     return m
 
 
-def fit_quality(labelled: DataFrame, sample_docs: int = 4_000, sample_passages: int = 16) -> QualityModel | None:
+def fit_quality(labelled: DataFrame, sample_docs: int = 4_000) -> QualityModel | None:
     """Fit from ``text`` and ``quality`` (0 or 1); null labels and texts are left out.
 
-    The fit uses at most about ``sample_docs`` texts, chosen by a hash, and of a longer
-    text ``sample_passages`` passages spread evenly over it. Scoring reads every
-    passage. Without both classes there is no model.
+    The fit uses at most about ``sample_docs`` different texts, chosen by a hash, with all
+    their passages; copies count once. Without both classes there is no model.
     """
 
     def encode(texts: pa.Array) -> pa.Array:
         rows = []
         for lo, hi in text_blocks(texts):
             features, bounds = encode_passages(texts[lo:hi])
-            for a, b in zip(bounds, bounds[1:], strict=False):
-                own = np.unique(np.linspace(a, b - 1, min(b - a, sample_passages)).astype(int))
-                rows.append(features[own].astype(np.float16).tobytes())
+            rows += [features[a:b].astype(np.float16).tobytes() for a, b in zip(bounds, bounds[1:], strict=False)]
         return pa.array(rows, pa.binary())
 
     labelled = labelled.filter(F.col("quality").isin(0, 1) & F.col("text").isNotNull())
     share = int(2**31 * min(1.0, sample_docs / max(labelled.count(), 1)))
     sample = (
         labelled.filter(F.pmod(F.xxhash64("text", F.lit("quality")), F.lit(2**31)) <= share)
-        .select(F.col("quality").cast("double").alias("y"), F.arrow_udf(encode, "binary")("text").alias("x"))
+        .select(F.col("quality").cast("double").alias("y"), "text", F.xxhash64("text").alias("tag"))
+        .dropDuplicates(["y", "tag"])
+        .select("y", F.arrow_udf(encode, "binary")("text").alias("x"))
         .orderBy("y", "x")
         .toArrow()
     )

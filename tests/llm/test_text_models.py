@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from paysentry.llm.language import UNDETERMINED, fit_dictionaries, identify_language
+from paysentry.llm.language import UNDETERMINED, Compressors, fit_dictionaries, identify_language
 from paysentry.llm.licences import find_licence_notices
 from paysentry.llm.quality import fit_quality, score_quality
 from paysentry.llm.toxicity import fit_toxicity, score_toxicity
@@ -85,6 +85,15 @@ def test_toxic_words_in_other_scripts(spark):
         assert len(right) == 50 and sum(right) >= 0.8 * len(right), (script, sum(right))
 
 
+def test_copies_and_clashing_names_change_no_fit(spark, labelled):
+    one = labelled.filter("toxic is not null and quality is not null").limit(1)
+    copies = labelled.union(one.crossJoin(spark.range(300)).select(*labelled.columns))
+    few = labelled.limit(20)
+    assert score_quality(few, fit_quality(copies)).collect() == score_quality(few, fit_quality(labelled)).collect()
+    clash = few.selectExpr("doc_id", "text", "1 as _text_hash", "2 as _spelling", "3 as row")
+    assert score_toxicity(clash, fit_toxicity(labelled)).select(*clash.columns).exceptAll(clash).isEmpty()
+
+
 def test_quality(held_out, labelled):
     model = fit_quality(labelled)
     rows = score_quality(held_out, model).collect()
@@ -108,3 +117,8 @@ def test_licence_notices(spark):
     assert [(m.label, m.edits, m.first_word) for m in found[4].matches] == [("gpl", 1, 1)]
     assert found[4].base_labels == [] and 0.9 < found[4].score < 1
     assert all(found[i].score == 0 for i, _ in ODD)
+
+
+def test_numbers_are_no_letters():
+    known = Compressors({"en": b"the cat and the hat"}, 2_048)
+    assert known.classify("² ½ ①", 0.0)[0] == UNDETERMINED and known.classify("ª 1", 0.0)[0] == "en"
