@@ -8,6 +8,7 @@ edits and position.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from typing import NamedTuple
 
@@ -31,12 +32,32 @@ BASE_NOTICES = {
 MORE_NOTICES = {
     "gnu general public license": "gpl",
     "gnu lesser general public license": "lgpl",
+    "gnu affero general public license": "agpl",
     "mozilla public license": "mpl",
+    "eclipse public license": "epl",
+    "bsd 2 clause license": "bsd-2",
     "bsd 3 clause license": "bsd-3",
+    "bsd 4 clause license": "bsd-4",
+    "isc license": "isc",
+    "boost software license": "bsl",
+    "released into the public domain": "public-domain",
     "creative commons attribution": "cc-by",
+    "creative commons zero": "cc0",
+    "cc by sa": "cc-by-sa",
+    "cc by nd": "cc-by-nd",
     "permission is hereby granted free of charge": "mit",
+    "spdx license identifier mit": "mit",
+    "spdx license identifier apache 2 0": "apache-2",
+    "spdx license identifier gpl": "gpl",
+    "spdx license identifier lgpl": "lgpl",
+    "spdx license identifier mpl": "mpl",
+    "spdx license identifier bsd 2 clause": "bsd-2",
+    "spdx license identifier bsd 3 clause": "bsd-3",
 }
 
+#: Short forms after these words are never matched with edits: one edit turns gpl into lgpl.
+IDENTIFIER = "spdx license identifier "
+
 #: One edit is allowed for so many characters of a notice.
 CHARS_PER_EDIT = 12
 
@@ -52,12 +73,20 @@ class Notice(NamedTuple):
     pattern: regex.Pattern
 
 
+def _misspelt(words: str, edits: int) -> str:
+    return f"(?:{regex.escape(words, literal_spaces=True)}){{e<={edits}}}" if words else ""
+
+
 def _notice(phrase: str, label: str, base: bool) -> Notice:
-    edits = len(phrase) // CHARS_PER_EDIT
-    # A version number must be right; only the words may be misspelt.
-    words = phrase.rstrip("0123456789")
-    number = phrase[len(words) :]
-    fuzzy = f"(?b)(?<![^ ])(?:{regex.escape(words, literal_spaces=True)}){{e<={edits}}}{number}(?![^ ])"
+    edits = 0 if phrase.startswith(IDENTIFIER) else len(phrase) // CHARS_PER_EDIT
+    # Numbers must be right; only the words may be misspelt.
+    parts, at = [], 0
+    for number in re.finditer("[0-9]+", phrase):
+        parts += [_misspelt(phrase[at : number.start()], edits), f"(?<![0-9]){number[0]}(?![0-9])"]
+        at = number.end()
+    parts.append(_misspelt(phrase[at:], edits))
+    # The line ends in a space, so a match cannot end inside a word.
+    fuzzy = f"(?b)(?<![^ ]){''.join(parts)}(?= )"
     return Notice(phrase, label, base, edits, regex.compile(fuzzy))
 
 
@@ -83,7 +112,7 @@ class NoticeFinder:
         words = (text or "").encode().translate(FOLD_TABLE).split()
         if not words or not self.notices:
             return len(words), [], [], [], 0.0
-        line = b" ".join(words).decode("latin-1")
+        line = (b" ".join(words) + b" ").decode("latin-1")
         around = {(n, end + 1 - size - lo) for end, (size, places) in self.automaton.iter(line) for n, lo in places}
         found: dict[tuple[int, int], tuple[int, int]] = {}
         exact: set[tuple[int, int]] = set()
@@ -95,8 +124,10 @@ class NoticeFinder:
                 found[n, start] = (0, end)
             elif notice.edits:
                 lo = max(0, start - notice.edits)
-                if match := notice.pattern.search(line, lo, min(len(line), end + notice.edits)):
-                    edits, key = sum(match.fuzzy_counts), (n, match.start())
+                match = notice.pattern.search(line, lo, min(len(line), end + notice.edits + 1))
+                # Each part between numbers may hold all edits, but not several parts together.
+                if match and (edits := sum(match.fuzzy_counts)) <= notice.edits:
+                    key = (n, match.start())
                     found[key] = min(found.get(key, (edits, match.end())), (edits, match.end()))
         if not found:
             return len(words), [], [], [], 0.0

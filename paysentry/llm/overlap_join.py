@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paysentry.llm.components import connected_components
-from paysentry.llm.text import mix, range_hashes, text_blocks, word_hashes
+from paysentry.llm.text import WORD_PATTERN, mix, range_hashes, text_blocks, word_hashes
 
 #: A pair links when its shared shingles are at least 85 of every 100 in either.
 PERCENT = 85
@@ -62,7 +62,9 @@ def group_keys(shingles: np.ndarray, percent: int = PERCENT) -> np.ndarray:
 
     With at most ``d`` differing shingles, all but ``d`` groups agree. So the ``d + 1``
     first groups of two linked documents, in an order common to all, have one in common.
-    Large groups come first, for they are rarely alike by chance.
+    Large groups come first, for they are rarely alike by chance. An empty group says
+    nothing about a text, so it is sent with each of the ``d + 1`` smallest shingles,
+    of which linked documents share one as well.
     """
     n = len(shingles)
     keep = most_different(n, percent) + 1
@@ -77,7 +79,10 @@ def group_keys(shingles: np.ndarray, percent: int = PERCENT) -> np.ndarray:
         cuts = np.searchsorted(group, np.arange(groups + 1, dtype=np.uint64))
         place = np.arange(groups, dtype=np.uint64) + np.uint64(band << 40)
         tokens = mix(contents[cuts[1:]] - contents[cuts[:-1]] + mix(place))
-        keys.append(tokens[np.lexsort((tokens, cuts[:-1] - cuts[1:]))[:keep]])
+        sizes = np.diff(cuts)
+        first = np.lexsort((tokens, -sizes))[:keep]
+        filled, empty = first[sizes[first] > 0], first[sizes[first] == 0]
+        keys += [tokens[filled], mix(tokens[empty][:, None] + mix(shingles[:keep])).ravel()]
     return np.concatenate(keys).view(np.int64)
 
 
@@ -231,9 +236,17 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of every group of near copies, the one with the smallest id; columns stay as they are.
+    """One row of every group of near copies, chosen by a hash; columns stay as they are.
 
     Near copies share at least 80 of every 100 five-word shingles that occur in either.
+    Rows are told apart by id and text together: of repeated rows one stays, and a text
+    that shares its id with a copy is kept. Texts without words all stay.
     """
-    groups = link_similar(docs, width=5, percent=80).filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_anti").select(*docs.columns)
+    row = F.struct(*docs.columns).alias("row")
+    has_words = F.coalesce(F.col("text").rlike(WORD_PATTERN), F.lit(False))
+    tagged = docs.filter(has_words).select(row, F.xxhash64("doc_id", "text").alias("tag"))
+    copies = link_similar(tagged.select(F.col("tag").alias("doc_id"), "row.text"), width=5, percent=80)
+    dropped = copies.filter("doc_id <> component_id").select(F.col("doc_id").alias("tag")).distinct()
+    same = Window.partitionBy("tag").orderBy(F.xxhash64("row"))
+    kept = tagged.withColumn("place", F.row_number().over(same)).filter("place = 1").join(dropped, "tag", "left_anti")
+    return kept.select("row").union(docs.filter(~has_words).select(row)).select("row.*")

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from paysentry.llm.components import connected_components
@@ -97,12 +98,32 @@ def test_short_linked_texts_share_a_key():
             assert set(group_keys(one).tolist()) & set(group_keys(other).tolist())
 
 
+def test_short_unrelated_texts_share_no_key():
+    rng = np.random.default_rng(2)
+    for size, percent in ((4, 80), (5, 85)):
+        keys = Counter()
+        for _ in range(5_000):
+            keys.update(set(group_keys(np.unique(rng.integers(0, 2**64, size, np.uint64)), percent).tolist()))
+        assert max(keys.values()) == 1
+
+
+def test_one_row_of_each_group_stays(spark):
+    words = [f"w{i}" for i in range(30)]
+    copy, clean = " ".join(words), " ".join(reversed(words))
+    rows = [(1, copy), (2, copy), (2, clean), (2, copy), (None, copy), (3, None), (3, None), (4, " "), (5, "one two")]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, tag string")
+    kept = keep_one_of_each(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert Counter(r.text for r in kept.collect()) == {copy: 1, clean: 1, None: 2, " ": 1, "one two": 1}
+    assert keep_one_of_each(spark, docs.limit(0), "").isEmpty()
+
+
 def test_text_with_a_fifth_appended_is_a_near_copy(spark):
     words = [f"w{i}" for i in range(120)]
     rows = [(1, " ".join(words[:100]), "x"), (2, " ".join(words), "y"), (3, " ".join(words[60:]), "z")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     kept = keep_one_of_each(spark, docs, "")
-    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 3]
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) in ([1, 3], [2, 3])
 
 
 def test_connected_components(spark):

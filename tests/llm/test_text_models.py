@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paysentry.llm.language import UNDETERMINED, Compressors, fit_dictionaries, identify_language
-from paysentry.llm.licences import find_licence_notices
+from paysentry.llm.licences import BASE_NOTICES, MORE_NOTICES, NoticeFinder, find_licence_notices
 from paysentry.llm.quality import fit_quality, score_quality
 from paysentry.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -119,6 +119,16 @@ def test_licence_notices(spark):
     assert all(found[i].score == 0 for i, _ in ODD)
 
 
+def test_licence_numbers_and_word_ends():
+    finder = NoticeFinder(BASE_NOTICES, MORE_NOTICES)
+    labels = lambda text: [m["label"] for m in finder.find(text)[3]]
+    assert labels("BSD 2-Clause License") == ["bsd-2"]
+    assert labels("BSD 4-Clause Licence, BSD 3 Clause License") == ["bsd-4", "bsd-3"]
+    assert labels("BSD 33-Clause License") == labels("under the mit licenseholdersclub") == []
+    assert labels("under the MIT licenses") == ["mit"]
+    assert labels("SPDX-License-Identifier: LGPL-2.1") == ["lgpl"]
+
+
 def test_numbers_are_no_letters():
     known = Compressors({"en": b"the cat and the hat"}, 2_048)
     assert known.classify("² ½ ①", 0.0)[0] == UNDETERMINED and known.classify("ª 1", 0.0)[0] == "en"
