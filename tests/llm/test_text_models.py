@@ -1,14 +1,17 @@
 """Language, toxicity, quality and licence operators on small invented texts."""
 
 import random
+import re
+from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from paysentry.llm.language import UNDETERMINED, Compressors, fit_dictionaries, identify_language
 from paysentry.llm.licences import BASE_NOTICES, MORE_NOTICES, NoticeFinder, find_licence_notices
 from paysentry.llm.quality import fit_quality, score_quality
-from paysentry.llm.toxicity import fit_toxicity, score_toxicity
+from paysentry.llm.toxicity import expression_counts, fit_toxicity, kneser_ney_ratios, score_toxicity, spelling_counts
 
 ODD = [(900, None), (901, ""), (902, "12 ... 34"), (903, "x" * 300_000), (903, "x" * 300_000)]
 
@@ -65,8 +68,41 @@ def test_toxicity(held_out, labelled):
 
 
 def test_toxicity_counts_every_labelled_text(labelled):
-    model = fit_toxicity(labelled)
-    assert model.ordinary.sum() + model.toxic.sum() == labelled.agg(F.sum(F.octet_length("text"))).first()[0]
+    parts = labelled.select("text", (F.col("toxic") + 2 * (F.col("doc_id") % 2)).cast("int").alias("part"))
+    sizes = dict(parts.groupBy("part").agg(F.sum(F.octet_length("text"))).collect())
+    assert [int(n.sum()) for n in spelling_counts(parts)[1:]] == [sizes.get(p, 0) for p in range(4)]
+    expected = defaultdict(lambda: [0, 0, 0, 0, 0])
+    for text, part in parts.collect():
+        words = re.findall(r"\w+", text)
+        grams = [tuple(words[i : i + n]) for n in (1, 2, 3) for i in range(len(words) - n + 1)]
+        for gram, n in Counter(grams).items():
+            expected[gram][0] += 1
+            expected[gram][part + 1] += n
+    found = expression_counts(parts).drop("expression").collect()
+    assert Counter(map(tuple, found)) == Counter(map(tuple, expected.values()))
+
+
+def test_kneser_ney_probabilities():
+    # With one class empty, its model is the shared lower order; a plain version works symbol by symbol.
+    rng = np.random.default_rng(1)
+    codes = np.unique(rng.integers(0, 4, (300, 5)) @ 32 ** np.arange(5))
+    toxic, ordinary = rng.integers(0, 4, (2, len(codes)))
+    grams = [tuple(int(c) >> 5 * i & 31 for i in range(4, -1, -1)) for c in codes]
+
+    def probability(gram, counts):
+        own = {g: n for g, n in counts.items() if g[:-1] == gram[:-1] and n}
+        shorter = 1 / 32
+        if len(gram) > 1:
+            kinds = Counter(g[1:] for g in {g[-len(gram) :] for g in grams})
+            shorter = probability(gram[1:], kinds)
+        if not own:
+            return shorter
+        return (max(own.get(gram, 0) - 0.75, 0) + 0.75 * len(own) * shorter) / sum(own.values())
+
+    table = kneser_ney_ratios(codes, ordinary, toxic)
+    for code, gram in list(zip(codes, grams, strict=True))[::9]:
+        ratio = probability(gram, dict(zip(grams, toxic.tolist()))) / probability(gram, dict(zip(grams, ordinary.tolist())))
+        assert abs(table[code] * 0.05 - np.log(ratio)) < 0.026
 
 
 def test_toxic_words_in_other_scripts(spark):
