@@ -122,3 +122,33 @@ def test_split_with_missing_threshold_sends_rows_right(spark):
     forest = Forest.from_nodes(nodes, 4, order)
     h = forest.path_lengths(np.array([[-5.0, 1, 0, 0, 0], [50.0, 1, 0, 0, 0]]))
     assert list(h) == [1.0, 1.0]
+
+
+def _random_forest_and_rows(spark, data_root):
+    from paysentry.plans.model_jobs import model
+
+    forest, _ = model(spark, f"{data_root}/sf0.001", 2)
+    rng = np.random.default_rng(1)
+    hours = np.where(rng.random(9000) < 0.99, rng.integers(8, 12, 9000), rng.integers(-500, 500, 9000))
+    x = np.column_stack([rng.uniform(-1, 10, 9000), hours, rng.integers(0, 2, (9000, 3))]).astype(float)
+    x[::100, 0] = rng.choice(forest.threshold[forest.feature == 0], 90)  # exactly on a threshold
+    x[5, 1] = np.nan
+    return forest, x
+
+
+def test_frequent_inputs_are_looked_up_and_rare_ones_walked(spark, data_root, monkeypatch):
+    forest, x = _random_forest_and_rows(spark, data_root)
+    known = ~np.isnan(x).any(axis=1)
+    expected = forest.walk(x[known])
+    walked, walk = [], Forest.walk
+    monkeypatch.setattr(Forest, "walk", lambda self, rows: walked.append(len(rows)) or walk(self, rows))
+    found = forest.path_lengths(x)
+    assert np.isnan(found[5]) and (found[known] == expected).all()
+    assert 0 < sum(walked) < 200
+
+
+def test_lookup_without_memory_for_functions_walks_all_rows(spark, data_root, monkeypatch):
+    forest, x = _random_forest_and_rows(spark, data_root)
+    monkeypatch.setattr("paysentry.operators.forest.STEP_BYTES", 0)
+    known = ~np.isnan(x).any(axis=1)
+    assert (forest.path_lengths(x)[known] == forest.walk(x[known])).all()
