@@ -152,3 +152,9 @@ def test_lookup_without_memory_for_functions_walks_all_rows(spark, data_root, mo
     monkeypatch.setattr("paysentry.operators.forest.STEP_BYTES", 0)
     known = ~np.isnan(x).any(axis=1)
     assert (forest.path_lengths(x)[known] == forest.walk(x[known])).all()
+
+
+def test_rows_are_drawn_for_trees_by_compiled_code(featured):
+    """Interpreted, the hashes of every row with every tree take longer than scoring."""
+    drawn = IsolationForest(n_trees=20, seed=3).tree_samples(featured, 1000, 256)
+    assert "lambda" not in drawn._jdf.queryExecution().executedPlan().toString()
