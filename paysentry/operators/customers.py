@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysentry.functions.ranks import with_running_totals
 from paysentry.operators.dedup import CURRENT_PAYMENTS_SQL, FIRST_RECEIVED_PAYMENTS_SQL
 from paysentry.schema import PAYMENT_COLUMNS
 from paysentry.session import materialize
@@ -81,23 +80,22 @@ JOIN c AS e ON e.customer_id = l.customer_id AND l.booked_at <= e.booked_at + IN
 QUALIFY row_number() OVER (PARTITION BY l.transaction_id ORDER BY e.booked_at DESC, e.transaction_id DESC) = 1"""
 
 
-def _seconds(time: Column) -> Column:
-    """Seconds since 1970 with six decimals, free of any time zone."""
-    minutes = (F.datediff(F.to_date(time), F.lit("1970-01-01").cast("date")) * 24 + F.hour(time)) * 60 + F.minute(time)
-    return minutes.cast("decimal(18,0)") * 60 + F.extract(F.lit("SECOND"), time)
+# Last column that a payment's history needs, and all before it in table order.
+_COMPARED = PAYMENT_COLUMNS[: PAYMENT_COLUMNS.index("country") + 1]
 
 
 def payment_versions(payments: DataFrame) -> DataFrame:
     """Each version of a payment that was ever current: from ``received_at`` on, until ``replaced_at``.
 
     Of versions received at the same instant the smallest counts, column by column, NULL first.
+    Those that tie up to the country are equal in the result, so later columns need no shuffle.
     """
-    rest = [F.col(c).asc_nulls_first() for c in PAYMENT_COLUMNS if c not in ("transaction_id", "received_at")]
+    rest = [F.col(c).asc_nulls_first() for c in _COMPARED if c != "transaction_id"]
     ordered = Window.partitionBy("transaction_id").orderBy("received_at", *rest)
     by_arrival = Window.partitionBy("transaction_id").orderBy("received_at")
     before = F.lag("received_at").over(ordered)
     return (
-        payments.select(*PAYMENT_COLUMNS)
+        payments.select(*_COMPARED, "received_at")
         .withColumn("_before", before)
         .where(F.col("_before").isNull() | (F.col("_before") < F.col("received_at")))
         .withColumns({"replaced_at": F.lead("received_at").over(by_arrival), "is_first": F.col("_before").isNull()})
@@ -105,22 +103,55 @@ def payment_versions(payments: DataFrame) -> DataFrame:
     )
 
 
-def _known_before(versions: DataFrame, keys: list[str]) -> DataFrame:
-    """Per ``keys`` and arrival time: number, amounts and sum of the payments current just before it."""
+_DAY = 86_400_000_000  # microseconds
+
+
+def _changes(versions: DataFrame) -> DataFrame:
+    """What each version adds to its customer's known payments on arrival, and takes out when replaced.
+
+    ``first`` holds the payment itself where it first arrives.
+    """
     amount = F.col("amount_eur").cast(_WRITTEN)
-    change = lambda sign, time: versions.where(F.col(time).isNotNull()).select(
-        *keys,
-        _seconds(F.col(time)).alias("at"),
-        F.lit(sign).cast("long").alias("payments"),
-        F.when(amount.isNotNull(), sign).otherwise(0).cast("long").alias("amounts"),
-        F.coalesce(amount * sign, F.lit(0)).cast("decimal(38,8)").alias("sum"),
+
+    def change(sign: int, time: str, is_first: Column) -> Column:
+        day = F.datediff(F.to_date(time), F.lit("1970-01-01").cast("date"))
+        minutes = (F.hour(time) * 60 + F.minute(time)).cast("long")
+        micros = minutes * 60_000_000 + (F.extract(F.lit("SECOND"), F.col(time)) * 1_000_000).cast("long")
+        return F.struct(
+            day.alias("day"),
+            (day * F.lit(_DAY) + micros).alias("at"),
+            F.lit(sign).cast("long").alias("payments"),
+            F.when(amount.isNotNull(), sign).otherwise(0).cast("long").alias("amounts"),
+            F.coalesce(amount * sign, F.lit(0)).cast("decimal(38,8)").alias("sum"),
+            F.lit(sign).cast("long").alias("same_country"),
+            F.when(is_first, F.struct("transaction_id", "amount_eur", F.col("received_at").alias("known_at"))).alias("first"),
+        )
+
+    both = F.array(change(1, "received_at", F.col("is_first")), change(-1, "replaced_at", F.lit(False)))
+    return versions.select("customer_id", "country", F.inline(both)).where("at is not null")
+
+
+def _carried(changes: DataFrame) -> DataFrame:
+    """The totals of all days before a day with changes, as one more change just before that day.
+
+    There is one row for each country of the day; the totals of all countries stand in the first of them only.
+    """
+    sums = ("payments", "amounts", "sum")
+    days = changes.groupBy("customer_id", "country", "day").agg(*[F.sum(c).cast(changes.schema[c].dataType).alias(c) for c in sums])
+    customer = Window.partitionBy("customer_id")
+    earlier = lambda c, w: F.coalesce(F.sum(c).over(w.orderBy("day").rangeBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    again = F.lag("day").over(customer.orderBy("day", "country")) == F.col("day")
+    totals = days.withColumn("_again", F.coalesce(again, F.lit(False))).withColumns({f"_{c}": earlier(c, customer) for c in sums})
+    totals = totals.withColumn("same_country", earlier("payments", Window.partitionBy("customer_id", "country")))
+    return totals.select(
+        "customer_id",
+        "country",
+        "day",
+        (F.col("day") * F.lit(_DAY) - 1).alias("at"),
+        *[F.when(F.col("_again"), 0).otherwise(F.col(f"_{c}")).cast(changes.schema[c].dataType).alias(c) for c in sums],
+        "same_country",
+        F.lit(None).cast(changes.schema["first"].dataType).alias("first"),
     )
-    sums = ["payments", "amounts", "sum"]
-    changes = change(1, "received_at").unionByName(change(-1, "replaced_at"))
-    changes = changes.groupBy(*keys, "at").agg(*[F.sum(c).cast("decimal(38,8)" if c == "sum" else "long").alias(c) for c in sums])
-    # Hourly slices: a customer with a large share of all rows is added up by many tasks.
-    upto = with_running_totals(changes, keys, "at", sums, slices_per_unit=1 / 3600)
-    return upto.select(*keys, "at", *[(F.col(f"{c}_upto") - F.col(c)).alias(c) for c in sums])
 
 
 def history_at_payment(payments: DataFrame) -> DataFrame:
@@ -129,31 +160,40 @@ def history_at_payment(payments: DataFrame) -> DataFrame:
     A point-in-time join without comparing pairs: every version adds to its customer's totals
     when it arrives and is taken out when a later one replaces it. The totals just before a
     payment's arrival are its history, so nothing received later can change them.
+
+    A customer's days are added up apart from each other, each with the totals carried over from the
+    days before, so that a customer with a large share of all rows is spread over many tasks.
     """
     versions = materialize(
         payment_versions(payments).select(
-            "transaction_id", "customer_id", "amount_eur", "received_at", "replaced_at", "is_first",
-            # NULL is a country of its own and must still match itself in a join.
-            F.coalesce(F.concat(F.lit("="), "country"), F.lit("")).alias("country"),
+            "transaction_id", "customer_id", "amount_eur", "received_at", "replaced_at", "is_first", "country"
         ),
         "payment_versions",
     )
-    known = versions.where(_has_customer())
-    at = _seconds(F.col("received_at")).alias("at")
-    first = versions.where("is_first").select("transaction_id", "customer_id", "amount_eur", F.col("received_at").alias("known_at"), "country", at)
-    by_country = _known_before(known, ["customer_id", "country"]).select("customer_id", "country", "at", F.col("payments").alias("same_country"))
-    found = first.join(_known_before(known, ["customer_id"]), ["customer_id", "at"], "left").join(
-        by_country, ["customer_id", "country", "at"], "left"
+    changes = _changes(versions.where(_has_customer()))
+    day = Window.partitionBy("customer_id", "day")
+    before = lambda c, w: F.sum(c).over(w.orderBy("at").rangeBetween(Window.unboundedPreceding, -1))
+    known = changes.unionByName(_carried(changes)).withColumns({f"_{c}": before(c, day) for c in ("payments", "amounts", "sum")})
+    known = known.withColumn("_same_country", before("same_country", Window.partitionBy("customer_id", "day", "country")))
+    found = known.where("first is not null").select(
+        "first.transaction_id",
+        "customer_id",
+        "first.amount_eur",
+        "first.known_at",
+        F.coalesce("_payments", F.lit(0)).cast("long").alias("known_payments"),
+        (F.col("_sum").cast("double") / F.nullif(F.col("_amounts"), F.lit(0))).alias("known_average_amount"),
+        F.coalesce("_same_country", F.lit(0)).cast("long").alias("known_same_country"),
     )
-    return found.select(
+    unknown = versions.where(F.col("is_first") & ~_has_customer()).select(
         "transaction_id",
         "customer_id",
         "amount_eur",
-        "known_at",
-        F.coalesce("payments", F.lit(0)).cast("long").alias("known_payments"),
-        (F.col("sum").cast("double") / F.nullif(F.col("amounts"), F.lit(0))).alias("known_average_amount"),
-        F.coalesce("same_country", F.lit(0)).cast("long").alias("known_same_country"),
+        F.col("received_at").alias("known_at"),
+        F.lit(0).cast("long").alias("known_payments"),
+        F.lit(None).cast("double").alias("known_average_amount"),
+        F.lit(0).cast("long").alias("known_same_country"),
     )
+    return found.unionByName(unknown)
 
 
 # For each payment's first version: its customer's payments in the versions current just before it arrived.

@@ -71,3 +71,17 @@ def test_corrections_count_from_their_arrival(spark):
     ]
     found = {r["transaction_id"]: tuple(r[4:]) for r in customers.history_at_payment(feed(spark, rows)).collect()}
     assert found == {"x": (0, None, 0), "y": (1, 10.0, 0), "z": (1, 50.0, 1), "w": (1, 30.0, 1)}
+
+
+def test_history_across_days_and_without_the_long_text(spark):
+    day = 24 * 60
+    rows = [
+        ("p", "a", 10.0, "DE", 0, 0), ("q", "a", 20.0, "FR", 0, 1), ("r", "a", 60.0, "DE", 0, day), ("r", "a", 0.0, "DE", 0, 3 * day),
+        ("s", "a", 1.0, "FR", 0, 2 * day), ("t", "a", 1.0, "FR", 0, 3 * day), ("u", "a", None, "IT", 0, 4 * day), ("v", None, 5.0, "DE", 0, day),
+    ]
+    payments = feed(spark, rows)
+    found = {r["transaction_id"]: tuple(r[4:]) for r in customers.history_at_payment(payments).collect()}
+    assert found == {
+        "p": (0, None, 0), "q": (1, 10.0, 0), "r": (2, 15.0, 1), "s": (3, 30.0, 1), "t": (4, 22.75, 2), "u": (5, 6.4, 0), "v": (0, None, 0),
+    }
+    assert "reference_text" not in customers.payment_versions(payments).columns
