@@ -20,8 +20,10 @@ from paysentry.schema import PAYMENT_COLUMNS
 def _pick_one_per_id(df: DataFrame, latest: bool, key: str = "transaction_id") -> DataFrame:
     received = F.col("received_at").desc_nulls_last() if latest else F.col("received_at").asc_nulls_first()
     tie_break = [F.col(c).asc_nulls_first() for c in df.columns if c not in (key, "received_at")]
-    w = Window.partitionBy(key).orderBy(received, *tie_break)
-    return df.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
+    # Ids often share their first characters; sorted by hash first, most are told apart by one number.
+    w = Window.partitionBy("_key_hash", key).orderBy(received, *tie_break)
+    ranked = df.withColumn("_key_hash", F.xxhash64(key)).withColumn("_pick", F.row_number().over(w))
+    return ranked.where(F.col("_pick") == 1).drop("_pick", "_key_hash")
 
 
 def current_payments(payments: DataFrame, columns: Sequence[str] = PAYMENT_COLUMNS) -> DataFrame:
