@@ -83,8 +83,10 @@ def fit_isolation_forest(spark: SparkSession, data_dir: str, n_trees: int = conf
     Copies of a row are numbered, so that trees draw them independently.
     """
     feed = tables.payments(spark, data_dir).select(*RAW_COLUMNS, "received_at")
-    copies = Window.partitionBy(*feed.columns).orderBy("transaction_id")
-    rows = featured(feed.withColumn("copy", F.row_number().over(copies)))
+    # Sorted by hash first, most rows are told apart by one number.
+    copies = Window.partitionBy("_row_hash", *feed.columns).orderBy("transaction_id")
+    hashed = feed.withColumn("_row_hash", F.xxhash64(*feed.columns))
+    rows = featured(hashed.withColumn("copy", F.row_number().over(copies)).drop("_row_hash"))
     model, _ = fit_model(checkpointed(rows), n_trees=n_trees, seed=seed, keep=())
     out = run_dir(spark, "forest")
     store_model(spark, model, out)
