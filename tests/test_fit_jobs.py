@@ -3,7 +3,16 @@
 from __future__ import annotations
 
 from paysentry.operators.dedup import current_payments
+from paysentry.plans import table_jobs
 from paysentry.schema import PAYMENTS
+from paysentry.sources import tables
+
+
+def test_clustering_finds_the_current_payments_once(spark, data_root, scratch, monkeypatch):
+    reads, read = [], tables.payments
+    monkeypatch.setattr(tables, "payments", lambda *args: reads.append(args) or read(*args))
+    assert table_jobs.clustered_scored_table(spark, f"{data_root}/sf0.001", out_dir=scratch).count() > 0
+    assert len(reads) == 1
 
 
 def test_versions_are_sorted_by_a_number_first(spark):
