@@ -62,10 +62,11 @@ def fit_and_score(
 ) -> FitResult:
     """Fit on ``raw`` rows, score them, centre on the cut-off and explain: the 15-column table."""
     rows = checkpointed(featured(raw).select(*RAW_COLUMNS, *FEATURE_COLUMNS))
-    model, scored = fit_model(rows, n_trees, max_samples, contamination, seed)
-    n, (threshold,) = exact_quantiles(scored, "amount_eur", [config.HIGH_AMOUNT_QUANTILE])
-    out = scored_table(with_labels(scored, model.score_offset), threshold)
-    return FitResult(model, out)
+    model, _ = fit_model(rows, n_trees, max_samples, contamination, seed, keep=())
+    _, (threshold,) = exact_quantiles(rows, "amount_eur", [config.HIGH_AMOUNT_QUANTILE])
+    # Scoring again costs less than storing all columns once more beside the scores.
+    scored = with_isolation_scores(rows, model.forest)
+    return FitResult(model, scored_table(with_labels(scored, model.score_offset), threshold))
 
 
 def store_model(spark: SparkSession, model, out: str) -> None:
