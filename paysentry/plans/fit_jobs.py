@@ -14,7 +14,7 @@ from paysentry import config
 from paysentry.functions.quantile import exact_quantiles
 from paysentry.operators import analysis, evaluation
 from paysentry.operators.dedup import current_payments
-from paysentry.operators.forest import IsolationForest, IsolationForestModel
+from paysentry.operators.forest import IsolationForest, IsolationForestModel, isolation_score_column
 from paysentry.operators.scoring import featured, model_inputs_present, scored_table, with_isolation_scores, with_labels
 from paysentry.plans.model_jobs import SCORING_COLUMNS, checkpointed
 from paysentry.plans.model_jobs import model as stored_model
@@ -43,14 +43,31 @@ def fit_model(
     the cut-off and every later use read the same scores. ``keep`` names the
     columns of ``rows`` to store beside the score; by default all of them.
     """
-    estimator = IsolationForest(n_trees, max_samples, contamination, seed)
+    (model,), scored = fit_models(rows, [seed], n_trees, max_samples, contamination, keep)
+    return model, scored.withColumnRenamed("isolation_score_0", "isolation_score")
+
+
+def fit_models(
+    rows: DataFrame,
+    seeds: Sequence[int],
+    n_trees: int = config.N_TREES,
+    max_samples: int = config.MAX_SAMPLE_SIZE,
+    contamination: float = config.CONTAMINATION,
+    keep: Sequence[str] | None = None,
+) -> tuple[list[IsolationForestModel], DataFrame]:
+    """Like ``fit_model`` for each of ``seeds``, with one pass over ``rows`` for all scores.
+
+    The scores of the first seed's model are in ``isolation_score_0``, and so on.
+    """
     n_train = rows.where(model_inputs_present()).count()
-    model = estimator.fit(rows, training_count=n_train)
+    # Each fit already uses every core, so the seeds run one after another.
+    models = [IsolationForest(n_trees, max_samples, contamination, s).fit(rows, training_count=n_train) for s in seeds]
+    scores = {f"isolation_score_{i}": isolation_score_column(rows.sparkSession, m.forest) for i, m in enumerate(models)}
     columns = rows.columns if keep is None else keep
-    scored = checkpointed(with_isolation_scores(rows, model.forest).select(*columns, "isolation_score"))
-    _, (cut,) = exact_quantiles(scored, "isolation_score", [1.0 - contamination])
-    model.score_offset = cut
-    return model, scored
+    scored = checkpointed(rows.select(*columns, *(s["isolation_score"].alias(name) for name, s in scores.items())))
+    for model, name in zip(models, scores, strict=True):
+        _, (model.score_offset,) = exact_quantiles(scored, name, [1.0 - contamination])
+    return models, scored
 
 
 def fit_and_score(
@@ -128,17 +145,16 @@ SEEDS = (1, 2, 3, 4, 5)
 def seed_stability_evaluation(spark: SparkSession, data_dir: str, seeds: Sequence[int] = SEEDS) -> DataFrame:
     """Refit on the current payments under each seed and report anomaly-class quality per seed."""
     rows = checkpointed(featured(current_payments(tables.payments(spark, data_dir), (*RAW_COLUMNS, "received_at"))).select(*RAW_COLUMNS, *FEATURE_COLUMNS))
+    models, scored = fit_models(rows, seeds, keep=["is_synthetic_anomaly"])
 
-    def evaluate(seed: int) -> DataFrame:
-        model, scored = fit_model(rows, seed=seed, keep=["is_synthetic_anomaly"])
-        labelled = with_labels(scored, model.score_offset)
+    def evaluate(place: int, seed: int) -> DataFrame:
+        labelled = with_labels(scored, models[place].score_offset, f"isolation_score_{place}")
         q = evaluation.anomaly_quality(labelled).select(
             F.lit(int(seed)).cast("long").alias("seed"), "flagged_rows", "precision", "recall", "f1_score"
         )
         return checkpointed(q)
 
-    # Each fit already uses every core, so the seeds run one after another.
-    parts = [evaluate(seed) for seed in seeds]
+    parts = [evaluate(place, seed) for place, seed in enumerate(seeds)]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

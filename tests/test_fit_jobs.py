@@ -2,10 +2,38 @@
 
 from __future__ import annotations
 
+import pytest
+
 from paysentry.operators.dedup import current_payments
-from paysentry.plans import table_jobs
+from paysentry.operators.scoring import featured
+from paysentry.plans import fit_jobs, table_jobs
 from paysentry.schema import PAYMENTS
 from paysentry.sources import tables
+from paysentry.sources.generator import generate_transactions
+
+
+@pytest.fixture()
+def stored(monkeypatch):
+    """Columns of every table that a fit stores."""
+    columns, store = [], fit_jobs.checkpointed
+    monkeypatch.setattr(fit_jobs, "checkpointed", lambda df: columns.append(df.columns) or store(df))
+    return columns
+
+
+def test_one_pass_scores_for_all_seeds(spark, stored):
+    rows = featured(generate_transactions(spark, 1500, 40)).persist()
+    models, scored = fit_jobs.fit_models(rows, [1, 2], n_trees=10, keep=["transaction_id"])
+    assert stored == [["transaction_id", "isolation_score_0", "isolation_score_1"]]
+    together = {r[0]: r[1:] for r in scored.collect()}
+    for place, seed in enumerate([1, 2]):
+        model, alone = fit_jobs.fit_model(rows, n_trees=10, seed=seed, keep=["transaction_id"])
+        assert model.nodes.equals(models[place].nodes) and model.score_offset == models[place].score_offset
+        assert {r["transaction_id"]: r["isolation_score"] for r in alone.collect()} == {k: v[place] for k, v in together.items()}
+
+
+def test_only_scores_are_stored_beside_the_rows(spark, stored):
+    result = fit_jobs.fit_and_score(generate_transactions(spark, 1500, 40), n_trees=10)
+    assert result.scored.count() == 1540 and stored[1:] == [["isolation_score_0"]]
 
 
 def test_clustering_finds_the_current_payments_once(spark, data_root, scratch, monkeypatch):
