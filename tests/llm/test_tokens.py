@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
@@ -68,3 +69,9 @@ def test_decoding_handles_nulls_and_unknown_ids():
     assert tokens.encode(pa.array([], pa.string()), vocabulary).to_pylist() == []
     with pytest.raises(ValueError):
         tokens.decode(pa.array([[10**6]], pa.list_(pa.int32())), vocabulary)
+
+
+def test_places_of_tokens_take_four_bytes_where_they_fit():
+    found = tokens._gather(np.array([5, 0]), np.array([2, 3]))
+    assert found.tolist() == [5, 6, 0, 1, 2] and found.dtype == np.int32
+    assert tokens._gather(np.array([2**31]), np.array([2])).tolist() == [2**31, 2**31 + 1]
