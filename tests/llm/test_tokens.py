@@ -6,6 +6,7 @@ import base64
 import hashlib
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -75,3 +76,24 @@ def test_places_of_tokens_take_four_bytes_where_they_fit():
     found = tokens._gather(np.array([5, 0]), np.array([2, 3]))
     assert found.tolist() == [5, 6, 0, 1, 2] and found.dtype == np.int32
     assert tokens._gather(np.array([2**31]), np.array([2])).tolist() == [2**31, 2**31 + 1]
+
+
+def _peak(run) -> int:
+    tracemalloc.start()
+    try:
+        run()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_encoding_holds_few_bytes_for_each_byte_of_text():
+    vocabulary = tokens.read_vocabulary()
+    texts = pa.array(["some plain words " * 10_000] * 20)
+    tokens.encode(texts[:1], vocabulary)
+    assert _peak(lambda: tokens.encode(texts, vocabulary)) < 10 * texts.nbytes
+
+
+def test_ids_are_joined_in_order():
+    ids = pa.array([[1, 23, 456] * 100] * 3000 + [[], None], pa.list_(pa.int32()))
+    assert tokens.join_ids(ids).to_pylist() == [" ".join(["1 23 456"] * 100)] * 3000 + ["", None]
