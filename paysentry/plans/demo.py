@@ -24,14 +24,14 @@ def run_demo(
 ) -> DataFrame:
     """Run every stage on generated rows and return the classification report.
 
-    Writes the scored table, the scored CSV (highest score first), the
-    top-anomaly CSV and the run summary under ``out_dir``.
+    Writes the scored table, the scored CSV (part files in order, highest score
+    first), the top-anomaly CSV and the run summary under ``out_dir``.
     """
     raw = generate_transactions(spark, n_normal, n_anomalies, seed)
     result = fit_and_score(raw, seed=seed)
     result.scored.write.mode("overwrite").parquet(f"{out_dir}/scored_payments.parquet")
     scored = spark.read.parquet(f"{out_dir}/scored_payments.parquet")
-    csv_io.export_scored_csv(scored, f"{out_dir}/scored_payments_csv")
+    csv_io.export_scored_csv(scored, f"{out_dir}/scored_payments_csv", single_file=False)
     csv_io.write_csv(analysis.top_anomalies(scored), f"{out_dir}/top_anomalies_csv")
     analysis.run_summary(scored).write.mode("overwrite").parquet(f"{out_dir}/run_summary.parquet")
     report = evaluation.classification_metrics(scored)

@@ -6,9 +6,9 @@ import pytest
 
 from paysentry.operators.dedup import current_payments
 from paysentry.operators.scoring import featured
-from paysentry.plans import fit_jobs, table_jobs
+from paysentry.plans import demo, fit_jobs, table_jobs
 from paysentry.schema import PAYMENTS
-from paysentry.sources import tables
+from paysentry.sources import csv_io, tables
 from paysentry.sources.generator import generate_transactions
 
 
@@ -46,3 +46,11 @@ def test_clustering_finds_the_current_payments_once(spark, data_root, scratch, m
 def test_versions_are_sorted_by_a_number_first(spark):
     plan = current_payments(spark.createDataFrame([], PAYMENTS))._jdf.queryExecution().optimizedPlan().toString()
     assert "xxhash64(transaction_id" in plan
+
+
+def test_demo_exports_ordered_part_files_without_joining_them(spark, scratch, monkeypatch):
+    monkeypatch.setattr(csv_io, "_join_parts", lambda *_: pytest.fail("the whole export went through one stream"))
+    demo.run_demo(spark, scratch, 300, 20)
+    exported = csv_io.read_csv(spark, f"{scratch}/scored_payments_csv")
+    stored = spark.read.parquet(f"{scratch}/scored_payments.parquet")
+    assert exported.count() == 320 and exported.exceptAll(stored).isEmpty()
