@@ -11,18 +11,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from paysentry.schema import PAYMENT_COLUMNS
 
 
-def _pick_one_per_id(df: DataFrame, latest: bool, key: str = "transaction_id") -> DataFrame:
+def _versions(df: DataFrame, latest: bool, key: str = "transaction_id") -> WindowSpec:
+    """The rows of each id, best first; they need column ``_key_hash``."""
     received = F.col("received_at").desc_nulls_last() if latest else F.col("received_at").asc_nulls_first()
     tie_break = [F.col(c).asc_nulls_first() for c in df.columns if c not in (key, "received_at")]
+    return Window.partitionBy("_key_hash", key).orderBy(received, *tie_break)
+
+
+def _pick_one_per_id(df: DataFrame, latest: bool, key: str = "transaction_id") -> DataFrame:
     # Ids often share their first characters; sorted by hash first, most are told apart by one number.
-    w = Window.partitionBy("_key_hash", key).orderBy(received, *tie_break)
-    ranked = df.withColumn("_key_hash", F.xxhash64(key)).withColumn("_pick", F.row_number().over(w))
+    ranked = df.withColumn("_key_hash", F.xxhash64(key)).withColumn("_pick", F.row_number().over(_versions(df, latest, key)))
     return ranked.where(F.col("_pick") == 1).drop("_pick", "_key_hash")
 
 
@@ -35,6 +39,24 @@ def current_payments(payments: DataFrame, columns: Sequence[str] = PAYMENT_COLUM
     return _pick_one_per_id(payments.select(*columns), latest=True)
 
 
+def current_payments_then_and_now(payments: DataFrame, until: Column, columns: Sequence[str] = PAYMENT_COLUMNS) -> DataFrame:
+    """The rows of ``current_payments`` for the whole feed and for what was received before ``until``, in one pass.
+
+    They are marked in ``is_current`` and ``was_current``; a row may be both.
+    """
+    df = payments.select(*columns)
+    w = _versions(df, latest=True)
+    known = F.coalesce(F.col("received_at") < until, F.lit(False))
+    marked = df.withColumns({"_key_hash": F.xxhash64("transaction_id"), "_known": known}).withColumns(
+        {
+            "is_current": F.lag("_known").over(w).isNull(),
+            # Later arrivals come first, so the first known row follows them or nothing.
+            "was_current": F.col("_known") & ~F.coalesce(F.lag("_known").over(w), F.lit(False)),
+        }
+    )
+    return marked.where("is_current or was_current").drop("_key_hash", "_known")
+
+
 def first_received_payments(payments: DataFrame) -> DataFrame:
     """One row per transaction_id: the earliest received delivery."""
     return _pick_one_per_id(payments.select(*PAYMENT_COLUMNS), latest=False)

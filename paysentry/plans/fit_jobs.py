@@ -7,13 +7,13 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paysentry import config
 from paysentry.functions.quantile import exact_quantiles
 from paysentry.operators import analysis, evaluation
-from paysentry.operators.dedup import current_payments
+from paysentry.operators.dedup import current_payments, current_payments_then_and_now
 from paysentry.operators.forest import IsolationForest, IsolationForestModel, isolation_score_column
 from paysentry.operators.scoring import featured, model_inputs_present, scored_table, with_isolation_scores, with_labels
 from paysentry.plans.model_jobs import SCORING_COLUMNS, checkpointed
@@ -223,11 +223,12 @@ def refit_and_promote(
     payments = tables.payments(spark, data_dir)
     until = F.lit(known_until).cast("timestamp_ntz")
 
-    def usable(feed: DataFrame, booked: Column) -> DataFrame:
-        rows = featured(current_payments(feed, SCORING_COLUMNS)).where(booked & model_inputs_present())
-        return checkpointed(rows.select(*RAW_COLUMNS, *FEATURE_COLUMNS))
-
-    refit, _ = fit_model(usable(payments.where(F.col("received_at") < until), F.col("booked_at") < until), seed=seed, keep=())
+    # A payment is learnt from as it was known then, and judged as it is known now.
+    is_later = F.col("booked_at") >= until
+    versions = featured(current_payments_then_and_now(payments, until, SCORING_COLUMNS))
+    used = versions.where(F.when(is_later, F.col("is_current")).otherwise(F.col("was_current")) & F.col("booked_at").isNotNull() & model_inputs_present())
+    rows = checkpointed(used.select(*RAW_COLUMNS, *FEATURE_COLUMNS, is_later.alias("is_later")))
+    refit, _ = fit_model(rows.where(~F.col("is_later")).drop("is_later"), seed=seed, keep=())
     models, nodes = tables.forest_models(spark, data_dir), tables.forest_nodes(spark, data_dir)
     ids = sorted(r["model_id"] for r in models.select("model_id").collect())
     own = max(ids, default=0) + 1
@@ -235,7 +236,7 @@ def refit_and_promote(
     models.unionByName(refit.model_row(spark, own)).write.mode("overwrite").parquet(f"{out}/forest_models.parquet")
     nodes.unionByName(added).write.mode("overwrite").parquet(f"{out}/forest_nodes.parquet")
 
-    later = usable(payments, F.col("booked_at") >= until)
+    later = rows.where("is_later").drop("is_later")
     results = []
     for model_id in [*ids, own]:  # each scoring run already uses every core
         forest, meta = stored_model(spark, out, model_id)

@@ -12,6 +12,7 @@ from paysentry.operators.dedup import (
     CURRENT_PAYMENTS_SQL,
     FIRST_RECEIVED_PAYMENTS_SQL,
     current_payments,
+    current_payments_then_and_now,
     first_received_payments,
     upsert_current,
 )
@@ -182,3 +183,13 @@ def test_one_row_per_id_matches_sql(spark, data_root, folder):
     for df, sql in cases:
         ok, why = compare(df, sql, d)
         assert ok, why
+
+
+def test_payments_then_and_now_take_one_shuffle(spark, data_root):
+    feed = tables.payments(spark, f"{data_root}/sf0.001")
+    until = F.lit("2026-03-01").cast("timestamp_ntz")
+    both = current_payments_then_and_now(feed, until)
+    assert both._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    for flag, alone in (("is_current", feed), ("was_current", feed.where(F.col("received_at") < until))):
+        found = both.where(flag).drop("is_current", "was_current")
+        assert sorted(map(tuple, found.collect()), key=str) == sorted(map(tuple, current_payments(alone).collect()), key=str)
