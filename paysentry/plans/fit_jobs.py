@@ -14,7 +14,7 @@ from paysentry import config
 from paysentry.functions.quantile import exact_quantiles
 from paysentry.operators import analysis, evaluation
 from paysentry.operators.dedup import current_payments, current_payments_then_and_now
-from paysentry.operators.forest import IsolationForest, IsolationForestModel, isolation_score_column
+from paysentry.operators.forest import IsolationForest, IsolationForestModel, isolation_score_column, row_key
 from paysentry.operators.scoring import featured, model_inputs_present, scored_table, with_isolation_scores, with_labels
 from paysentry.plans.model_jobs import SCORING_COLUMNS, checkpointed
 from paysentry.plans.model_jobs import model as stored_model
@@ -176,25 +176,35 @@ def walk_forward_evaluation(spark: SparkSession, data_dir: str, seed: int = conf
     current = featured(current_payments(tables.payments(spark, data_dir), (*RAW_COLUMNS, "booked_at", "received_at")))
     rows = checkpointed(
         current.where(F.col("booked_at").isNotNull() & model_inputs_present()).select(
-            *RAW_COLUMNS, *FEATURE_COLUMNS, F.trunc(F.to_date("booked_at"), "month").alias("month")
+            row_key(seed, [*RAW_COLUMNS, *FEATURE_COLUMNS]).alias("row_key"),
+            *config.FEATURE_ORDER,
+            "is_synthetic_anomaly",
+            F.trunc(F.to_date("booked_at"), "month").alias("month"),
         )
     )
     sizes = {r["month"]: r["count"] for r in rows.groupBy("month").count().collect()}
-
-    def month_rows(month: date) -> DataFrame:
-        return rows.where(F.col("month") == F.lit(month)).drop("month")
-
-    results = []
+    results: list[tuple] = []
+    earlier: dict[date, IsolationForestModel] = {}
     # Each fit already uses every core, so the months run one after another.
     for month in sorted(sizes):
-        before = (month - timedelta(days=1)).replace(day=1)
+        before, after = (month - timedelta(days=1)).replace(day=1), (month + timedelta(days=31)).replace(day=1)
+        own = rows.where(F.col("month") == F.lit(month))
+        scores = {}
+        if after in sizes:
+            earlier[month] = IsolationForest(seed=seed).fit(own, sizes[month], F.col("row_key"))
+            scores["own_score"] = earlier[month]
+        if before in sizes:
+            scores["isolation_score"] = earlier[before]
+        if not scores:
+            continue
+        # One pass gives the scores for this month's cut-off and those of the model before it.
+        columns = [isolation_score_column(spark, m.forest)["isolation_score"].alias(name) for name, m in scores.items()]
+        scored = checkpointed(own.select("is_synthetic_anomaly", *columns))
+        if after in sizes:
+            _, (earlier[month].score_offset,) = exact_quantiles(scored, "own_score", [1.0 - config.CONTAMINATION])
         if before not in sizes:
             continue
-        model, _ = fit_model(month_rows(before), seed=seed, keep=())
-        scored = checkpointed(
-            with_isolation_scores(month_rows(month), model.forest).select("isolation_score", "is_synthetic_anomaly")
-        )
-        found = evaluation.anomaly_quality(with_labels(scored, model.score_offset)).first()
+        found = evaluation.anomaly_quality(with_labels(scored, earlier[before].score_offset)).first()
         labelled = scored.where(F.col("is_synthetic_anomaly") == 1).count()
         ranking = evaluation.ranking_quality(scored).first()["ranking_quality"]
         quality = (found["flagged_rows"], found["precision"], found["recall"], found["f1_score"], ranking)

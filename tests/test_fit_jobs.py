@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from paysentry import config
+from paysentry.operators import evaluation
 from paysentry.operators.dedup import current_payments
-from paysentry.operators.scoring import featured
+from paysentry.operators.scoring import featured, with_isolation_scores, with_labels
 from paysentry.plans import demo, fit_jobs, table_jobs
-from paysentry.schema import PAYMENTS
+from paysentry.schema import FEATURE_COLUMNS, PAYMENT_COLUMNS, PAYMENTS, RAW_COLUMNS
 from paysentry.sources import csv_io, tables
 from paysentry.sources.generator import generate_transactions
 
@@ -54,3 +57,29 @@ def test_demo_exports_ordered_part_files_without_joining_them(spark, scratch, mo
     exported = csv_io.read_csv(spark, f"{scratch}/scored_payments_csv")
     stored = spark.read.parquet(f"{scratch}/scored_payments.parquet")
     assert exported.count() == 320 and exported.exceptAll(stored).isEmpty()
+
+
+@pytest.fixture()
+def feed(spark, scratch):
+    """A folder with generated payments of three months."""
+    booked = F.expr("timestamp_ntz '2026-01-15 10:00:00' + make_interval(0, cast(pmod(xxhash64(transaction_id), 3) as int))")
+    rows = generate_transactions(spark, 900, 60).select(*RAW_COLUMNS, booked.alias("booked_at"))
+    rows = rows.withColumns({"received_at": F.col("booked_at"), "reference_text": F.lit("made up")})
+    rows.select(*PAYMENT_COLUMNS).write.parquet(f"{scratch}/payments.parquet")
+    return scratch
+
+
+def test_each_month_is_scored_in_one_pass_over_numbers(spark, feed, stored):
+    found = fit_jobs.walk_forward_evaluation(spark, feed).orderBy("test_month").collect()
+    assert stored == [
+        ["row_key", *config.FEATURE_ORDER, "is_synthetic_anomaly", "month"],
+        ["is_synthetic_anomaly", "own_score"],
+        ["is_synthetic_anomaly", "own_score", "isolation_score"],
+        ["is_synthetic_anomaly", "isolation_score"],
+    ]
+    rows = featured(tables.payments(spark, feed))
+    january, february = (rows.where(F.month("booked_at") == m).select(*RAW_COLUMNS, *FEATURE_COLUMNS) for m in (1, 2))
+    model, _ = fit_jobs.fit_model(january, keep=())
+    expected = evaluation.anomaly_quality(with_labels(with_isolation_scores(february, model.forest), model.score_offset)).first()
+    assert len(found) == 2 and found[0]["training_rows"] == january.count()
+    assert all(found[0][c] == expected[c] for c in ("flagged_rows", "precision", "recall", "f1_score"))
