@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +10,7 @@ from paysentry import config
 from paysentry.operators import evaluation
 from paysentry.operators.dedup import current_payments
 from paysentry.operators.scoring import featured, with_isolation_scores, with_labels
-from paysentry.plans import demo, fit_jobs, table_jobs
+from paysentry.plans import demo, fit_jobs, model_jobs, table_jobs
 from paysentry.schema import FEATURE_COLUMNS, PAYMENT_COLUMNS, PAYMENTS, RAW_COLUMNS
 from paysentry.sources import csv_io, tables
 from paysentry.sources.generator import generate_transactions
@@ -83,3 +84,13 @@ def test_each_month_is_scored_in_one_pass_over_numbers(spark, feed, stored):
     expected = evaluation.anomaly_quality(with_labels(with_isolation_scores(february, model.forest), model.score_offset)).first()
     assert len(found) == 2 and found[0]["training_rows"] == january.count()
     assert all(found[0][c] == expected[c] for c in ("flagged_rows", "precision", "recall", "f1_score"))
+
+
+def test_scoring_stores_no_derived_features(spark, data_root, scratch, monkeypatch):
+    columns, store = [], model_jobs.checkpointed
+    monkeypatch.setattr(model_jobs, "checkpointed", lambda df: columns.append(df.columns) or store(df))
+    table_jobs.append_scored_batch(spark, f"{data_root}/sf0.001", out_dir=scratch)
+    assert columns == [[*RAW_COLUMNS, "isolation_score"]]
+    (part, *_) = pq.ParquetDataset(f"{scratch}/scored_payments_added").fragments
+    ids = part.metadata.row_group(0).column(0)
+    assert ids.path_in_schema == "transaction_id" and not ids.has_dictionary_page
