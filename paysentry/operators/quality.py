@@ -7,6 +7,9 @@ filters (no shuffle); counting checks are single aggregates.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -208,11 +211,15 @@ def with_quarantine_reasons(payments: DataFrame) -> DataFrame:
     return payments.withColumn("reasons", F.array_compact(F.array(*codes)))
 
 
+def breaks_a_rule() -> Column:
+    """Whether ``reasons`` would name a rule, told without building the list."""
+    return F.coalesce(reduce(or_, (rule() for _, rule in QUARANTINE_RULES)), F.lit(False))
+
+
 def quarantine_invalid_payments(payments: DataFrame) -> DataFrame:
     """Rows breaking at least one rule, with their reasons."""
     return (
-        with_quarantine_reasons(payments)
-        .where(F.size("reasons") > 0)
+        with_quarantine_reasons(payments.where(breaks_a_rule()))
         .select(
             "transaction_id",
             "customer_id",
@@ -228,7 +235,7 @@ def quarantine_invalid_payments(payments: DataFrame) -> DataFrame:
 
 def valid_payments(payments: DataFrame) -> DataFrame:
     """Rows breaking no rule: the scoring input after quarantine."""
-    return with_quarantine_reasons(payments).where(F.size("reasons") == 0).drop("reasons")
+    return payments.where(~breaks_a_rule())
 
 
 # --- Reference SQL (DuckDB) -------------------------------------------------------

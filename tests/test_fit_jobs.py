@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paysentry import config
-from paysentry.operators import evaluation
+from paysentry.operators import evaluation, quality
 from paysentry.operators.dedup import current_payments
 from paysentry.operators.scoring import featured, with_isolation_scores, with_labels
 from paysentry.plans import demo, fit_jobs, model_jobs, table_jobs
@@ -94,3 +94,14 @@ def test_scoring_stores_no_derived_features(spark, data_root, scratch, monkeypat
     (part, *_) = pq.ParquetDataset(f"{scratch}/scored_payments_added").fragments
     ids = part.metadata.row_group(0).column(0)
     assert ids.path_in_schema == "transaction_id" and not ids.has_dictionary_page
+
+
+def test_valid_payments_are_told_without_listing_reasons(spark):
+    rows = [("a", "c", 5.0, 1), ("b", "", 5.0, 1), ("c", "c", None, 1), ("d", "c", 5.0, None), ("e", "c", 5.0, 24), (None, "c", 5.0, 1)]
+    df = spark.createDataFrame(rows, "transaction_id string, customer_id string, amount_eur double, transaction_hour int")
+    df = df.withColumns({"country": F.lit("DE"), "merchant_category": F.lit("x"), "received_at": F.lit(None).cast("timestamp_ntz")})
+    valid = quality.valid_payments(df)
+    assert "array" not in valid._jdf.queryExecution().optimizedPlan().toString()
+    assert [r["transaction_id"] for r in valid.collect()] == ["a"]
+    assert all(r["reasons"] for r in quality.quarantine_invalid_payments(df).collect())
+    assert quality.quarantine_invalid_payments(df).count() == 5
